@@ -6,9 +6,9 @@ optional ``Z`` or ``+HH:MM`` / ``-HH:MM`` offset (no offset means UTC).
 Anything else - empty text, words, day-first dates, impossible dates such as
 month 13 or 30 February, seconds of 60 - is unparsable and yields NULL.
 
-The parser is built from JVM expressions only (regex extraction plus
-``try_make_timestamp``), so it stays inside whole-stage code generation and
-never raises on bad input.  The offset is applied arithmetically on epoch
+The parser is built from JVM expressions only (regex extraction, ``try_cast``
+and ``try_make_timestamp``), so it stays inside whole-stage code generation
+and never raises on bad input, even in ANSI mode.  The offset is applied arithmetically on epoch
 microseconds, and the calendar date is taken from epoch days, so the result
 is the same whatever ``spark.sql.session.timeZone`` says.
 """
@@ -34,18 +34,18 @@ def _group(c: Column, idx: int) -> Column:
 def parse_purchase_instant(col: Column | str) -> Column:
     """Parse ISO purchase text into an absolute instant (TIMESTAMP) or NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    year, month, day = (_group(c, i).cast("int") for i in (1, 2, 3))
-    hour, minute, second = (_group(c, i).cast("int") for i in (4, 5, 6))
+    year, month, day = (_group(c, i).try_cast("int") for i in (1, 2, 3))
+    hour, minute, second = (_group(c, i).try_cast("int") for i in (4, 5, 6))
     fraction = _group(c, 7)
     zone = _group(c, 8)
     # Seconds with at most six fractional digits (microsecond precision).
-    seconds = F.concat(_group(c, 6), F.substring(fraction, 1, 7)).cast("decimal(8,6)")
+    seconds = F.concat(_group(c, 6), F.substring(fraction, 1, 7)).try_cast("decimal(8,6)")
     wall_clock = F.call_function(
         "try_make_timestamp", year, month, day, hour, minute, seconds, F.lit("UTC")
     )
     has_offset = (zone != F.lit("")) & (zone != F.lit("Z"))
-    offset_hours = F.substring(zone, 2, 2).cast("int")
-    offset_minutes = F.substring(zone, 5, 2).cast("int")
+    offset_hours = F.substring(zone, 2, 2).try_cast("int")
+    offset_minutes = F.substring(zone, 5, 2).try_cast("int")
     offset_sign = F.when(F.substring(zone, 1, 1) == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))
     offset_micros = F.when(
         has_offset,

@@ -9,36 +9,30 @@ from marketstar.operators.keys import assign_dense_keys
 from marketstar.operators.screening import ScreenedTable
 
 
-def build_dim_geography(buyers: ScreenedTable) -> DataFrame:
-    """Distinct normalised (city, state) of accepted buyers, keyed 1..n by (state, city).
-
-    Strings compare by UTF-8 bytes, which is code-point order.
+def build_dim_geography(buyers: ScreenedTable, sellers: ScreenedTable | None = None) -> DataFrame:
+    """The place dimension: normalised (city, state) pairs with generated keys.
+
+    Distinct places of accepted buyers are keyed 1..n in (state, city) order;
+    places of accepted sellers that no buyer has are appended as n+1.., again
+    in (state, city) order.  Both ranges are numbered in one pass ordered by
+    (origin, state, city).  Strings compare by UTF-8 bytes, which is
+    code-point order.
     """
-    places = buyers.accepted.select("city", "state").distinct()
-    return assign_dense_keys(places, ["state", "city"], "geography_id").select(
+    buyer_places = buyers.accepted.select("city", "state").distinct()
+    places = buyer_places.withColumn("__origin", F.lit(0))
+    if sellers is not None:
+        seller_places = (
+            sellers.accepted.select("city", "state")
+            .distinct()
+            .join(buyer_places, ["city", "state"], "left_anti")
+            .withColumn("__origin", F.lit(1))
+        )
+        places = places.unionByName(seller_places)
+    return assign_dense_keys(places, ["__origin", "state", "city"], "geography_id").select(
         "geography_id", "city", "state"
     )
 
 
-def extend_dim_geography(
-    geography: DataFrame, sellers: ScreenedTable, buyer_place_count: int
-) -> DataFrame:
-    """Append seller places missing from ``geography`` with keys n+1.. by (state, city).
-
-    Buyer place keys are unchanged.  ``buyer_place_count`` is n, the number of
-    rows of ``geography``.
-    """
-    new_places = (
-        sellers.accepted.select("city", "state")
-        .distinct()
-        .join(geography.select("city", "state"), ["city", "state"], "left_anti")
-    )
-    numbered = assign_dense_keys(
-        new_places, ["state", "city"], "geography_id", start=buyer_place_count + 1
-    )
-    return geography.unionByName(numbered.select("geography_id", "city", "state"))
-
-
 def build_dim_customers(buyers: ScreenedTable, geography: DataFrame) -> DataFrame:
     """Each accepted buyer record with its person and place key; persons are not merged."""
     return buyers.accepted.join(geography, ["city", "state"], "inner").select(

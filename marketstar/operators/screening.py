@@ -23,8 +23,9 @@ or freight is negative.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -281,8 +282,8 @@ class Screening:
     def tables(self) -> list[ScreenedTable]:
         return [self.buyers, self.orders, self.products, self.sellers]
 
-    def quarantined(self) -> DataFrame:
-        out = self.lines.quarantined()
+    def quarantined(self, lines: ScreenedLines | None = None) -> DataFrame:
+        out = (self.lines if lines is None else lines).quarantined()
         for table in self.tables():
             out = table.quarantined().unionByName(out)
         return out
@@ -293,9 +294,15 @@ class Screening:
             out = table.rule_counts().unionByName(out)
         return out.select("table_name", "rule", F.col("n").cast("long").alias("n"))
 
-    def fact_rows(self) -> DataFrame:
+    def release(self) -> None:
+        """Drop cached groups (see ``screen_raw(persist=True)``)."""
+        for table in self.tables():
+            table.groups.unpersist()
+
+    def fact_rows(self, lines: ScreenedLines | None = None) -> DataFrame:
         """Kept, unquarantined lines in fact shape (before keys and price changes)."""
-        return self.lines.clean.select(
+        lines = self.lines if lines is None else lines
+        return lines.clean.select(
             "order_id",
             "customer_id",
             "seller_id",
@@ -306,11 +313,22 @@ class Screening:
         )
 
 
-def screen_raw(raw: RawExtracts) -> Screening:
-    """Screen the five raw extracts."""
-    buyers = screen_buyers(raw.buyer_accounts)
-    orders = screen_orders(raw.order_headers)
-    products = screen_products(raw.product_catalog)
-    sellers = screen_sellers(raw.seller_accounts)
+def screen_raw(raw: RawExtracts, persist: bool = False) -> Screening:
+    """Screen the five raw extracts.
+
+    With ``persist``, the per-id groups of the four keyed tables (read by the
+    dimensions, the line screening and the quarantine) are kept in memory and
+    on local disk while a load runs; call :meth:`Screening.release` after.
+    Lost cached blocks are recomputed from lineage.
+    """
+    tables = [
+        screen_buyers(raw.buyer_accounts),
+        screen_orders(raw.order_headers),
+        screen_products(raw.product_catalog),
+        screen_sellers(raw.seller_accounts),
+    ]
+    if persist:
+        tables = [replace(t, groups=t.groups.persist(StorageLevel.MEMORY_AND_DISK)) for t in tables]
+    buyers, orders, products, sellers = tables
     lines = screen_lines(raw.order_lines, orders, buyers, products, sellers)
     return Screening(buyers, orders, products, sellers, lines)

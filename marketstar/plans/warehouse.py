@@ -2,17 +2,17 @@
 
 A load screens the raw extracts, builds the five dimensions and the fact,
 and writes them - plus the quarantined raw rows with table and rule - into a
-new run folder.  Only when every table is written does it write the run's
+new version folder.  Only when every table is written does it write the run's
 completion marker; readers open the newest run that has one.  A load that
 stops midway therefore publishes nothing, the previous warehouse stays
-readable throughout, and a rerun simply starts a new run folder: the tables
+readable throughout, and a rerun simply starts a new version folder: the tables
 are a deterministic function of the raw extracts, so it yields the same rows.
 
 Layout under a warehouse root::
 
-    runs/<run_id>/dim_geography/ ... fact_order_items/order_year=/order_month=/
-    runs/<run_id>/quarantine/table_name=/rule=/
-    runs/<run_id>/_published/          (written last)
+    versions/<id>/dim_geography/ ... fact_order_items/order_year=/order_month=/
+    versions/<id>/quarantine/table_name=/rule=/
+    versions/<id>/_committed/          (written last)
 
 The fact is stored partitioned by purchase year and month and sorted by its
 key inside each file, so a date-range read opens only the matching months
@@ -22,20 +22,18 @@ and Parquet row-group statistics skip most of the rest.
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.operators import dimensions as dims
-from marketstar.operators.fact import adjust_low_prices, assign_fact_item_keys, delete_null_prices
-from marketstar.operators.screening import Screening, screen_raw
-from marketstar.schema import FACT_COLUMNS, FACT_PARTITION_COLUMNS, WAREHOUSE_SCHEMAS
+from marketstar.operators.fact import adjust_low_prices, delete_null_prices
+from marketstar.operators.keys import number_fixed, sort_and_fix
+from marketstar.operators.screening import Screening, ScreenedLines, screen_raw
+from marketstar.schema import FACT_COLUMNS, FACT_KEY_ORDER, FACT_PARTITION_COLUMNS, WAREHOUSE_SCHEMAS
 from marketstar.sources.raw import RAW_SCHEMAS, RawExtracts, raw_path, read_raw_extracts
-
-MARKER = "_published"
+from marketstar.sources.versions import latest_version, mark_committed, new_version_id, version_path
 
 
 @dataclass(frozen=True)
@@ -63,37 +61,37 @@ class LoadPlan:
 
     warehouse: Warehouse
     screening: Screening
+    lines: ScreenedLines
 
     def quarantine(self) -> DataFrame:
-        return self.screening.quarantined()
+        return self.screening.quarantined(self.lines)
+
+    def release(self) -> None:
+        self.screening.release()
 
 
 def build_warehouse(screening: Screening) -> LoadPlan:
     """Build the six tables from screened raw tables.
 
-    Keys are assigned here (which materialises checkpoints); everything else
+    The kept order lines are range-partitioned and sorted by the fact key and
+    checkpointed once; the clean ones are numbered into the fact and the
+    quarantined ones are read from the same checkpoint, so the line joins
+    run once.  Place keys are assigned in one pass as well.  Everything else
     stays lazy until written.
     """
-    buyer_places = dims.build_dim_geography(screening.buyers)
-    buyer_place_count = buyer_places.count()
-    geography = dims.extend_dim_geography(buyer_places, screening.sellers, buyer_place_count)
-    keyed = assign_fact_item_keys(screening.fact_rows())
+    lines = ScreenedLines(sort_and_fix(screening.lines.flagged, list(FACT_KEY_ORDER)))
+    keyed = number_fixed(screening.fact_rows(lines), "order_item_id").select(*FACT_COLUMNS)
     fact = delete_null_prices(adjust_low_prices(keyed))
+    geography = dims.build_dim_geography(screening.buyers, screening.sellers)
     warehouse = Warehouse(
         dim_geography=geography,
-        dim_customers=dims.build_dim_customers(screening.buyers, buyer_places),
+        dim_customers=dims.build_dim_customers(screening.buyers, geography),
         dim_sellers=dims.build_dim_sellers(screening.sellers, geography),
         dim_products=dims.build_dim_products(screening.products),
         dim_dates=dims.build_dim_dates(screening.orders),
         fact=fact,
     )
-    return LoadPlan(warehouse, screening)
-
-
-def new_run_id() -> str:
-    """Sortable, unique run id: UTC time then a random suffix."""
-    now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{now}-{uuid.uuid4().hex[:8]}"
+    return LoadPlan(warehouse, screening, lines)
 
 
 def write_fact(fact: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -148,35 +146,6 @@ def write_run(plan: LoadPlan, run_path: str) -> None:
     )
 
 
-def mark_published(spark: SparkSession, run_path: str, run_id: str, source: str, fingerprint: str) -> None:
-    """Write the completion marker of a run; the run becomes visible to readers."""
-    marker = spark.createDataFrame(
-        [(run_id, source, fingerprint)], "run_id string, source string, fingerprint string"
-    )
-    marker.coalesce(1).write.mode("errorifexists").json(f"{run_path}/{MARKER}")
-
-
-def published_runs(spark: SparkSession, root: str) -> DataFrame | None:
-    """Markers of all published runs under ``root`` (``run_id, source, fingerprint``)."""
-    try:
-        return spark.read.schema("run_id string, source string, fingerprint string").json(
-            f"{root}/runs/*/{MARKER}"
-        )
-    except AnalysisException:
-        return None
-
-
-def latest_run(spark: SparkSession, root: str, fingerprint: str | None = None) -> str | None:
-    """Id of the newest published run, optionally only among runs of ``fingerprint``."""
-    runs = published_runs(spark, root)
-    if runs is None:
-        return None
-    if fingerprint is not None:
-        runs = runs.where(F.col("fingerprint") == fingerprint)
-    row = runs.agg(F.max("run_id").alias("run_id")).first()
-    return row["run_id"] if row else None
-
-
 def open_run(spark: SparkSession, run_path: str) -> Warehouse:
     """Read the six tables of a written run."""
     tables = {
@@ -191,8 +160,8 @@ def open_run(spark: SparkSession, run_path: str) -> Warehouse:
 
 def open_published(spark: SparkSession, root: str, fingerprint: str | None = None) -> Warehouse | None:
     """The newest published warehouse under ``root``, or None."""
-    run_id = latest_run(spark, root, fingerprint)
-    return open_run(spark, f"{root}/runs/{run_id}") if run_id else None
+    version = latest_version(spark, root, fingerprint)
+    return open_run(spark, version_path(root, version)) if version else None
 
 
 def read_quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -216,18 +185,21 @@ def source_fingerprint(spark: SparkSession, raw_dir: str) -> str:
 
 
 def publish_load(spark: SparkSession, plan: LoadPlan, root: str, source: str, fingerprint: str) -> Warehouse:
-    """Write a load into a new run under ``root``, publish it, and open it."""
-    run_id = new_run_id()
-    run_path = f"{root}/runs/{run_id}"
-    write_run(plan, run_path)
-    mark_published(spark, run_path, run_id, source, fingerprint)
+    """Write a load into a new version under ``root``, publish it, and open it."""
+    version = new_version_id()
+    run_path = version_path(root, version)
+    try:
+        write_run(plan, run_path)
+    finally:
+        plan.release()
+    mark_committed(spark, root, version, source, fingerprint)
     return open_run(spark, run_path)
 
 
 def load_star_warehouse(spark: SparkSession, raw_dir: str, root: str) -> Warehouse:
     """Load the raw extracts of ``raw_dir`` into a new published warehouse under ``root``."""
     fingerprint = source_fingerprint(spark, raw_dir)
-    plan = build_warehouse(screen_raw(read_raw_extracts(spark, raw_dir)))
+    plan = build_warehouse(screen_raw(read_raw_extracts(spark, raw_dir), persist=True))
     return publish_load(spark, plan, root, raw_dir, fingerprint)
 
 
@@ -237,14 +209,10 @@ def open_or_load(spark: SparkSession, raw_dir: str, root: str) -> Warehouse:
     found = open_published(spark, root, fingerprint)
     if found is not None:
         return found
-    plan = build_warehouse(screen_raw(read_raw_extracts(spark, raw_dir)))
+    plan = build_warehouse(screen_raw(read_raw_extracts(spark, raw_dir), persist=True))
     return publish_load(spark, plan, root, raw_dir, fingerprint)
 
 
 def build_from_raw(raw: RawExtracts) -> LoadPlan:
     """Screen and build in one call (nothing written)."""
     return build_warehouse(screen_raw(raw))
-
-
-def with_location(wh: Warehouse, location: str) -> Warehouse:
-    return replace(wh, location=location)
