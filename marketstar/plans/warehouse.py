@@ -26,6 +26,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from marketstar.operators import dimensions as dims
 from marketstar.operators.fact import adjust_low_prices, delete_null_prices
@@ -107,9 +108,18 @@ def write_fact(fact: DataFrame, path: str, mode: str = "errorifexists") -> None:
     )
 
 
+def _stored_fact_schema() -> StructType:
+    fields = list(WAREHOUSE_SCHEMAS["fact_order_items"].fields)
+    fields += [StructField(c, IntegerType(), True) for c in FACT_PARTITION_COLUMNS]
+    return StructType(fields)
+
+
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored fact, without its storage partition columns."""
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+    """Read a stored fact with its declared schema, without the storage partition columns.
+
+    The declared schema makes an empty fact (no partition folders) readable.
+    """
+    return spark.read.schema(_stored_fact_schema()).parquet(path).select(*FACT_COLUMNS)
 
 
 def read_fact_date_range(
@@ -123,7 +133,8 @@ def read_fact_date_range(
     year_col, month_col = FACT_PARTITION_COLUMNS
     month = F.col(year_col) * 100 + F.col(month_col)
     return (
-        spark.read.parquet(path)
+        spark.read.schema(_stored_fact_schema())
+        .parquet(path)
         .where(month.between(first.year * 100 + first.month, last.year * 100 + last.month))
         .where(F.col("order_date").between(F.lit(first), F.lit(last)))
         .select(*FACT_COLUMNS)
@@ -149,7 +160,7 @@ def write_run(plan: LoadPlan, run_path: str) -> None:
 def open_run(spark: SparkSession, run_path: str) -> Warehouse:
     """Read the six tables of a written run."""
     tables = {
-        name: spark.read.parquet(f"{run_path}/{name}")
+        name: spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(f"{run_path}/{name}")
         for name in WAREHOUSE_SCHEMAS
         if name != "fact_order_items"
     }
