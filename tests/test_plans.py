@@ -38,8 +38,10 @@ def test_fact_scan_reads_only_needed_columns(spark, data_root):
     df.collect()
     plan = _plan(df)
     fact_scans = [line for line in plan.splitlines() if "ReadSchema" in line and "price" in line]
-    assert len(fact_scans) == 1, plan
-    schema = fact_scans[0].split("ReadSchema: ")[1]
-    assert "price" in schema and "customer_id" in schema
-    for unused in ("order_id", "seller_id", "product_id", "freight_value"):
-        assert unused not in schema, schema
+    assert fact_scans, plan
+    # The adaptive plan prints both its initial and its final form.
+    for scan in fact_scans:
+        schema = scan.split("ReadSchema: ")[1]
+        assert "price" in schema and "customer_id" in schema
+        for unused in ("order_id", "seller_id", "product_id", "freight_value"):
+            assert unused not in schema, schema
