@@ -1,0 +1,359 @@
+"""Streaming star load: keep the fact and its summaries current as extracts land.
+
+The raw extracts arrive as files in one landing folder per table.  A single
+Structured Streaming query reads all five as file streams and, for every
+micro-batch, runs :meth:`IncrementalStarLoad.process` through
+``foreachBatch``:
+
+1. **Land.**  The batch's rows are appended to a keyed state store, one table
+   per extract, partitioned by a hash bucket of the row's key and by batch
+   id.  A replayed batch overwrites exactly its own partitions, so landing
+   is idempotent and a restart neither loses nor duplicates rows.  Order
+   headers are also indexed by customer bucket.
+2. **Find what changed.**  New lines and orders dirty their order bucket; a
+   new buyer row dirties the buckets of that buyer's orders (through the
+   customer index); a new product or seller row dirties the buckets of lines
+   that reference it.  Only bucket numbers reach the driver.
+3. **Recompute.**  For each dirty bucket, the lines and orders of the bucket
+   and every landed row of the buyers, products and sellers they reference
+   are screened with exactly the rules of the batch load, and the bucket's
+   fact rows, monthly category summary and daily revenue partials are
+   rewritten (dynamic partition overwrite).  A placeholder row per dirty
+   bucket makes sure a bucket that became empty is rewritten too.
+
+Because a dirty bucket is always recomputed from everything landed so far,
+a line that lands before its order or buyer is simply held in the store
+until they arrive, a later conflicting buyer row withdraws the lines it
+invalidates, and once every row has landed the outputs equal the batch load
+over the same rows.  The per-bucket summary partials are merged at read
+time by a small aggregation.
+
+The stream's own checkpoint records which files each batch read; the state
+store and outputs live in a separate folder.  Both must be on storage that
+all executors share.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, LongType, StructType
+
+from marketstar.functions.money import AMOUNT, MONEY, uplift_low_price
+from marketstar.operators.screening import (
+    screen_buyers,
+    screen_lines,
+    screen_orders,
+    screen_products,
+    screen_sellers,
+)
+from marketstar.schema import FACT_COLUMNS, RAW_SCHEMAS, RAW_TABLES
+
+TABLE_TAG = "__table"
+BUCKET = "bucket"
+BATCH = "batch"
+PLACEHOLDER = "__placeholder"
+LATE_AFTER_SECONDS = 7 * 24 * 3600
+
+# Key that decides each landed table's bucket.
+BUCKET_KEYS = {
+    "buyer_accounts": "customer_id",
+    "order_headers": "order_id",
+    "order_lines": "order_id",
+    "product_catalog": "product_id",
+    "seller_accounts": "seller_id",
+}
+
+
+def bucket_of(col: Column | str, buckets: int) -> Column:
+    c = F.col(col) if isinstance(col, str) else col
+    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
+
+
+@dataclass(frozen=True)
+class StreamLayout:
+    """Folders of one streaming load's state store and outputs."""
+
+    state_dir: str
+    buckets: int = 64
+
+    def landed(self, table: str) -> str:
+        return f"{self.state_dir}/landed/{table}"
+
+    @property
+    def orders_by_customer(self) -> str:
+        return f"{self.state_dir}/landed/orders_by_customer"
+
+    @property
+    def fact(self) -> str:
+        return f"{self.state_dir}/out/fact"
+
+    @property
+    def summary(self) -> str:
+        return f"{self.state_dir}/out/sales_summary"
+
+    @property
+    def daily(self) -> str:
+        return f"{self.state_dir}/out/daily_revenue"
+
+    @property
+    def quarantine(self) -> str:
+        return f"{self.state_dir}/out/quarantined_lines"
+
+
+def raw_stream(spark: SparkSession, landing_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """One landing folder as a file stream with the extract's declared schema."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{landing_dir}/{table}").withColumn(TABLE_TAG, F.lit(table))
+
+
+def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The five extract streams as one stream; columns a table lacks are NULL."""
+    streams = [raw_stream(spark, landing_dir, t, max_files_per_trigger) for t in RAW_TABLES]
+    out = streams[0]
+    for s in streams[1:]:
+        out = out.unionByName(s, allowMissingColumns=True)
+    return out
+
+
+def _overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_cols)
+        .parquet(path)
+    )
+
+
+def _read_partitioned(
+    spark: SparkSession, path: str, schema: StructType, buckets: list[int] | None
+) -> DataFrame:
+    """Landed rows of the given buckets (all buckets for None); empty if nothing landed yet."""
+    full = StructType(list(schema.fields)).add(BUCKET, IntegerType()).add(BATCH, LongType())
+    try:
+        rows = spark.read.schema(full).parquet(path)
+    except AnalysisException:
+        rows = spark.createDataFrame([], full)
+    if buckets is not None:
+        rows = rows.where(F.col(BUCKET).isin(buckets))
+    return rows.drop(BUCKET, BATCH)
+
+
+def _bucket_list(df: DataFrame) -> list[int]:
+    """Distinct bucket numbers (at most the bucket count) on the driver."""
+    return sorted(r[0] for r in df.select(BUCKET).distinct().collect())
+
+
+class IncrementalStarLoad:
+    """``foreachBatch`` handler that lands raw rows and recomputes dirty fact buckets."""
+
+    def __init__(self, layout: StreamLayout):
+        self.layout = layout
+
+    # -- landing ---------------------------------------------------------
+    def _land(self, batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        new_rows = {}
+        for table in RAW_TABLES:
+            columns = [f.name for f in RAW_SCHEMAS[table].fields]
+            rows = batch.where(F.col(TABLE_TAG) == table).select(*columns)
+            keyed = rows.withColumn(BUCKET, bucket_of(BUCKET_KEYS[table], self.layout.buckets)).withColumn(
+                BATCH, F.lit(batch_id).cast("long")
+            )
+            _overwrite_partitions(keyed, self.layout.landed(table), [BUCKET, BATCH])
+            new_rows[table] = keyed
+        index = new_rows["order_headers"].select(
+            "order_id",
+            "customer_id",
+            bucket_of("customer_id", self.layout.buckets).alias(BUCKET),
+            F.col(BATCH),
+        )
+        _overwrite_partitions(index, self.layout.orders_by_customer, [BUCKET, BATCH])
+        return new_rows
+
+    # -- change detection -------------------------------------------------
+    def _dirty_buckets(self, spark: SparkSession, new_rows: dict[str, DataFrame]) -> list[int]:
+        b = self.layout.buckets
+        direct = new_rows["order_lines"].select(BUCKET).unionByName(new_rows["order_headers"].select(BUCKET))
+        dirty = set(_bucket_list(direct))
+        buyers = new_rows["buyer_accounts"].select("customer_id", BUCKET).distinct()
+        buyer_buckets = _bucket_list(buyers)
+        if buyer_buckets:
+            index = _read_partitioned(
+                spark, self.layout.orders_by_customer, StructType().add("order_id", "string").add("customer_id", "string"), buyer_buckets
+            )
+            orders = index.join(buyers.select("customer_id"), "customer_id", "left_semi")
+            dirty |= set(_bucket_list(orders.select(bucket_of("order_id", b).alias(BUCKET))))
+        for table, key in (("product_catalog", "product_id"), ("seller_accounts", "seller_id")):
+            changed = new_rows[table].select(key).distinct()
+            if changed.isEmpty():
+                continue
+            lines = _read_partitioned(spark, self.layout.landed("order_lines"), RAW_SCHEMAS["order_lines"], None)
+            lines = lines.withColumn(BUCKET, bucket_of("order_id", b))
+            dirty |= set(_bucket_list(lines.join(changed, key, "left_semi")))
+        return sorted(dirty)
+
+    # -- recomputation ----------------------------------------------------
+    def _landed_rows_of(self, spark: SparkSession, table: str, keys: DataFrame) -> DataFrame:
+        """Every landed row of ``table`` whose key is among ``keys`` (one column)."""
+        key = BUCKET_KEYS[table]
+        keyed = keys.select(F.col(keys.columns[0]).alias(key)).where(F.col(key).isNotNull()).distinct()
+        buckets = _bucket_list(keyed.select(bucket_of(key, self.layout.buckets).alias(BUCKET)))
+        rows = _read_partitioned(spark, self.layout.landed(table), RAW_SCHEMAS[table], buckets)
+        return rows.join(keyed, key, "left_semi")
+
+    def recompute(self, spark: SparkSession, dirty: list[int]) -> None:
+        if not dirty:
+            return
+        layout = self.layout
+        lines = _read_partitioned(spark, layout.landed("order_lines"), RAW_SCHEMAS["order_lines"], dirty)
+        headers = _read_partitioned(spark, layout.landed("order_headers"), RAW_SCHEMAS["order_headers"], dirty)
+        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+        headers = headers.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            buyers = screen_buyers(self._landed_rows_of(spark, "buyer_accounts", headers.select("customer_id")))
+            products = screen_products(self._landed_rows_of(spark, "product_catalog", lines.select("product_id")))
+            sellers = screen_sellers(self._landed_rows_of(spark, "seller_accounts", lines.select("seller_id")))
+            orders = screen_orders(headers)
+            screened = screen_lines(lines, orders, buyers, products, sellers)
+            screened_rows = screened.flagged.withColumn(BUCKET, bucket_of("order_id", layout.buckets)).persist(
+                StorageLevel.MEMORY_AND_DISK
+            )
+            try:
+                self._write_outputs(spark, screened_rows, products.accepted, dirty)
+            finally:
+                screened_rows.unpersist()
+        finally:
+            lines.unpersist()
+            headers.unpersist()
+
+    def _placeholders(self, spark: SparkSession, dirty: list[int], like: DataFrame) -> DataFrame:
+        marks = spark.createDataFrame([(b,) for b in dirty], f"{BUCKET} int")
+        filler = [F.lit(None).cast(f.dataType).alias(f.name) for f in like.schema.fields if f.name != BUCKET]
+        return marks.select(*filler, F.lit(True).alias(PLACEHOLDER), BUCKET)
+
+    def _with_placeholders(self, spark: SparkSession, df: DataFrame, dirty: list[int]) -> DataFrame:
+        real = df.withColumn(PLACEHOLDER, F.lit(False))
+        real = real.select(*[c for c in real.columns if c not in (PLACEHOLDER, BUCKET)], PLACEHOLDER, BUCKET)
+        return real.unionByName(self._placeholders(spark, dirty, df))
+
+    def _write_outputs(self, spark: SparkSession, screened: DataFrame, products: DataFrame, dirty: list[int]) -> None:
+        layout = self.layout
+        clean = screened.where(F.size("rules") == 0)
+        fact = (
+            clean.select(
+                *[c for c in FACT_COLUMNS if c not in ("order_item_id", "price", "freight_value")],
+                uplift_low_price("price").alias("price"),
+                F.col("freight_value").cast(MONEY).alias("freight_value"),
+                F.col("loaded_at").alias("line_loaded_at"),
+                "purchase_instant",
+                BUCKET,
+            )
+            .where(F.col("price").isNotNull())
+        )
+        _overwrite_partitions(self._with_placeholders(spark, fact, dirty), layout.fact, [BUCKET])
+
+        summary = (
+            fact.join(products.select("product_id", "category"), "product_id")
+            .groupBy(
+                BUCKET,
+                F.year("order_date").cast("int").alias("year"),
+                F.month("order_date").cast("int").alias("month"),
+                "category",
+            )
+            .agg(F.count(F.lit(1)).alias("total_items"), F.sum("price").cast(AMOUNT).alias("total_revenue"))
+        )
+        _overwrite_partitions(self._with_placeholders(spark, summary, dirty), layout.summary, [BUCKET])
+
+        on_time = (
+            F.unix_micros("line_loaded_at") - F.unix_micros("purchase_instant")
+        ) <= F.lit(LATE_AFTER_SECONDS * 1_000_000)
+        daily = fact.groupBy(BUCKET, "order_date").agg(
+            F.sum(F.when(on_time, F.col("price"))).cast(AMOUNT).alias("revenue"),
+            F.count_if(on_time).alias("items"),
+            F.count_if(~on_time).alias("late_items"),
+        )
+        _overwrite_partitions(self._with_placeholders(spark, daily, dirty), layout.daily, [BUCKET])
+
+        raw_line_columns = [f.name for f in RAW_SCHEMAS["order_lines"].fields]
+        quarantined = screened.where(F.size("rules") > 0).select(
+            *raw_line_columns, F.explode("rules").alias("rule"), BUCKET
+        )
+        _overwrite_partitions(self._with_placeholders(spark, quarantined, dirty), layout.quarantine, [BUCKET])
+
+    # -- foreachBatch entry ----------------------------------------------
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            new_rows = self._land(batch, batch_id)
+            dirty = self._dirty_buckets(spark, new_rows)
+        finally:
+            batch.unpersist()
+        self.recompute(spark, dirty)
+
+
+def start_star_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    layout: StreamLayout,
+    checkpoint_location: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Start the streaming load; with ``available_now`` it stops when the landed files are done."""
+    handler = IncrementalStarLoad(layout)
+    writer = (
+        landing_stream(spark, landing_dir, max_files_per_trigger)
+        .writeStream.foreachBatch(handler.process)
+        .option("checkpointLocation", checkpoint_location)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def _read_output(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).where(~F.col(PLACEHOLDER)).drop(PLACEHOLDER, BUCKET)
+
+
+def read_stream_fact(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """The streamed fact rows (no surrogate key): uplifted prices, NULL prices deleted."""
+    columns = [c for c in FACT_COLUMNS if c != "order_item_id"]
+    return _read_output(spark, layout.fact).select(*columns)
+
+
+def read_stream_sales_summary(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """``year, month, category, total_items, total_revenue`` merged over buckets."""
+    return (
+        _read_output(spark, layout.summary)
+        .groupBy("year", "month", "category")
+        .agg(F.sum("total_items").cast("long").alias("total_items"), F.sum("total_revenue").cast(AMOUNT).alias("total_revenue"))
+    )
+
+
+def read_stream_daily_revenue(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """``order_date, revenue, items, late_items``: on-time totals and the count of late lines.
+
+    A line is late when it landed more than seven days after its order's
+    purchase instant; late lines are left out of revenue and items.
+    """
+    return (
+        _read_output(spark, layout.daily)
+        .groupBy("order_date")
+        .agg(
+            F.sum("revenue").cast(AMOUNT).alias("revenue"),
+            F.sum("items").cast("long").alias("items"),
+            F.sum("late_items").cast("long").alias("late_items"),
+        )
+    )
+
+
+def read_stream_quarantine(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """Order lines quarantined by the streaming load, with the rule they broke."""
+    return _read_output(spark, layout.quarantine)
