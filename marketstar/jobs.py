@@ -32,7 +32,7 @@ from marketstar.operators.screening import screen_products, screen_raw
 from marketstar.operators import dimensions
 from marketstar.plans import refresh
 from marketstar.plans import warehouse as wh_plan
-from marketstar.plans.analytics import customers, geography, products, sellers, trends
+from marketstar.plans.analytics import customers, geography, models, products, sellers, trends
 from marketstar.schema import WAREHOUSE_SCHEMAS
 from marketstar.session import work_root
 from marketstar.sources.raw import read_raw, read_raw_extracts
@@ -311,3 +311,6 @@ first_purchase_cohorts = _analysis(customers.first_purchase_cohorts)
 
 top_sellers_by_revenue = _analysis(sellers.top_sellers_by_revenue)
 approx_heavy_sellers = _analysis(sellers.approx_heavy_sellers)
+
+customer_value_clusters = _analysis(models.customer_value_clusters)
+monthly_revenue_forecast = _analysis(models.monthly_revenue_forecast)
