@@ -27,26 +27,38 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 
-def _group(c: Column, idx: int) -> Column:
-    return F.regexp_extract(c, ISO_PURCHASE_TIME, idx)
-
-
 def parse_purchase_instant(col: Column | str) -> Column:
-    """Parse ISO purchase text into an absolute instant (TIMESTAMP) or NULL."""
+    """Parse ISO purchase text into an absolute instant (TIMESTAMP) or NULL.
+
+    One regular expression checks the shape; every field then sits at a
+    fixed position, so the parts are cut out with ``substring`` instead of
+    running the expression once per field.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    year, month, day = (_group(c, i).try_cast("int") for i in (1, 2, 3))
-    hour, minute, second = (_group(c, i).try_cast("int") for i in (4, 5, 6))
-    fraction = _group(c, 7)
-    zone = _group(c, 8)
-    # Seconds with at most six fractional digits (microsecond precision).
-    seconds = F.concat(_group(c, 6), F.substring(fraction, 1, 7)).try_cast("decimal(8,6)")
+    shaped = c.rlike(ISO_PURCHASE_TIME)
+    year = F.substring(c, 1, 4).try_cast("int")
+    month = F.substring(c, 6, 2).try_cast("int")
+    day = F.substring(c, 9, 2).try_cast("int")
+    hour = F.substring(c, 12, 2).try_cast("int")
+    minute = F.substring(c, 15, 2).try_cast("int")
+    second = F.substring(c, 18, 2).try_cast("int")
+    # After the seconds: an optional ".fraction", then "Z", "+HH:MM", "-HH:MM" or nothing.
+    length = F.length(c)
+    has_offset = (length >= 25) & F.substring(c, -6, 1).isin("+", "-")
+    has_z = F.substring(c, -1, 1) == F.lit("Z")
+    zone_length = F.when(has_offset, F.lit(6)).when(has_z, F.lit(1)).otherwise(F.lit(0))
+    fraction_digits = length - zone_length - 20
+    fraction = F.when(
+        fraction_digits > 0,
+        F.substring(c, 21, 6).substr(F.lit(1), F.least(fraction_digits, F.lit(6))),
+    ).otherwise(F.lit(""))
+    seconds = F.concat(F.substring(c, 18, 2), F.lit("."), fraction, F.lit("0")).try_cast("decimal(8,6)")
     wall_clock = F.call_function(
         "try_make_timestamp", year, month, day, hour, minute, seconds, F.lit("UTC")
     )
-    has_offset = (zone != F.lit("")) & (zone != F.lit("Z"))
-    offset_hours = F.substring(zone, 2, 2).try_cast("int")
-    offset_minutes = F.substring(zone, 5, 2).try_cast("int")
-    offset_sign = F.when(F.substring(zone, 1, 1) == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))
+    offset_hours = F.substring(c, -5, 2).try_cast("int")
+    offset_minutes = F.substring(c, -2, 2).try_cast("int")
+    offset_sign = F.when(F.substring(c, -6, 1) == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))
     offset_micros = F.when(
         has_offset,
         offset_sign
@@ -54,7 +66,7 @@ def parse_purchase_instant(col: Column | str) -> Column:
         * F.lit(MICROS_PER_SECOND),
     ).otherwise(F.lit(0).cast("long"))
     valid = (
-        c.rlike(ISO_PURCHASE_TIME)
+        shaped
         & (hour <= 23)
         & (minute <= 59)
         & (second <= 59)

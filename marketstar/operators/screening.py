@@ -23,7 +23,7 @@ or freight is negative.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -67,6 +67,7 @@ class ScreenedTable:
     loaded_columns: tuple[str, ...]
     flagged: DataFrame
     groups: DataFrame
+    extra_aggregates: dict = field(default_factory=dict)
 
     @property
     def clean(self) -> DataFrame:
@@ -131,15 +132,27 @@ def screen_table(
     """Derive loaded values, flag row rules and group clean rows per id."""
     flagged = df.withColumns(loaded) if loaded else df
     flagged = flagged.withColumn(RULES, _rule_array(rules))
+    groups = _group_clean_rows(flagged, id_column, tuple(loaded), extra_aggregates or {})
+    return ScreenedTable(table, id_column, tuple(loaded), flagged, groups, extra_aggregates or {})
+
+
+def _group_clean_rows(
+    flagged: DataFrame, id_column: str, loaded: tuple[str, ...], extra_aggregates: dict[str, Column]
+) -> DataFrame:
     loaded_tuple = F.struct(*[F.col(c) for c in loaded])
     aggregates = [
         F.min(loaded_tuple).alias("__least"),
         F.max(loaded_tuple).alias("__greatest"),
         F.count(F.lit(1)).alias("__rows"),
     ]
-    aggregates += [expr.alias(name) for name, expr in (extra_aggregates or {}).items()]
-    groups = flagged.where(F.size(RULES) == 0).groupBy(id_column).agg(*aggregates)
-    return ScreenedTable(table, id_column, tuple(loaded), flagged, groups)
+    aggregates += [expr.alias(name) for name, expr in extra_aggregates.items()]
+    return flagged.where(F.size(RULES) == 0).groupBy(id_column).agg(*aggregates)
+
+
+def screen_table_from_flagged(flagged: DataFrame, like: ScreenedTable) -> ScreenedTable:
+    """Rebuild ``like``'s screening on top of an equivalent (for example cached) flagged frame."""
+    groups = _group_clean_rows(flagged, like.id_column, like.loaded_columns, like.extra_aggregates)
+    return replace(like, flagged=flagged, groups=groups)
 
 
 def screen_buyers(buyers: DataFrame) -> ScreenedTable:
@@ -295,9 +308,11 @@ class Screening:
         return out.select("table_name", "rule", F.col("n").cast("long").alias("n"))
 
     def release(self) -> None:
-        """Drop cached groups (see ``screen_raw(persist=True)``)."""
+        """Drop cached frames (see ``screen_raw(persist=True)``)."""
         for table in self.tables():
             table.groups.unpersist()
+            table.flagged.unpersist()
+        self.lines.flagged.unpersist()
 
     def fact_rows(self, lines: ScreenedLines | None = None) -> DataFrame:
         """Kept, unquarantined lines in fact shape (before keys and price changes)."""
@@ -328,7 +343,16 @@ def screen_raw(raw: RawExtracts, persist: bool = False) -> Screening:
         screen_sellers(raw.seller_accounts),
     ]
     if persist:
-        tables = [replace(t, groups=t.groups.persist(StorageLevel.MEMORY_AND_DISK)) for t in tables]
+        tables = [_persisted(t) for t in tables]
     buyers, orders, products, sellers = tables
     lines = screen_lines(raw.order_lines, orders, buyers, products, sellers)
+    if persist:
+        lines = ScreenedLines(lines.flagged.persist(StorageLevel.MEMORY_AND_DISK))
     return Screening(buyers, orders, products, sellers, lines)
+
+
+def _persisted(table: ScreenedTable) -> ScreenedTable:
+    """The same screening with flagged rows and groups cached (memory, then local disk)."""
+    flagged = table.flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    rebuilt = screen_table_from_flagged(flagged, table)
+    return replace(rebuilt, groups=rebuilt.groups.persist(StorageLevel.MEMORY_AND_DISK))
