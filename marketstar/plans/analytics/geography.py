@@ -52,10 +52,11 @@ def revenue_share_by_state(wh: Warehouse) -> DataFrame:
     NULL when the total is zero.
     """
     total, _ = fact_totals(wh)
-    by_state = revenue_by_state(wh)
+    # Project the total once: the rounding expression uses it several times.
+    by_state = revenue_by_state(wh).withColumn("__total", total)
     return by_state.select(
         "state",
-        ratio_half_up(F.col("revenue") * F.lit(100), total, 2).alias("revenue_percentage"),
+        ratio_half_up(F.col("revenue") * F.lit(100), "__total", 2).alias("revenue_percentage"),
     )
 
 

@@ -81,8 +81,10 @@ def premium_categories(wh: Warehouse) -> DataFrame:
     rounded quotient decides a close call.
     """
     total, count = fact_totals(wh)
-    grouped = _by_category(wh)
-    above = (F.col("s") * count.cast("decimal(20,0)")) > (total * F.col("n").cast("decimal(20,0)"))
+    grouped = _by_category(wh).withColumns({"__total": total, "__count": count})
+    above = (F.col("s") * F.col("__count").cast("decimal(20,0)")) > (
+        F.col("__total") * F.col("n").cast("decimal(20,0)")
+    )
     return grouped.where(above).select("category", mean_half_up("s", "n").alias("avg_price"))
 
 
