@@ -60,9 +60,19 @@ def output_root(spark: SparkSession, kind: str, raw_dir: str) -> str:
     return f"{work_root(spark)}/{kind}/{source_key(raw_dir)}"
 
 
+# Opened warehouses per (application, root, source fingerprint).  A published
+# version never changes, so reopening it would only repeat the lookup.
+_OPENED: dict[tuple[str, str, str], wh_plan.Warehouse] = {}
+
+
 def warehouse(spark: SparkSession, raw_dir: str) -> wh_plan.Warehouse:
-    """The published warehouse of ``raw_dir``, loading it first if needed."""
-    return wh_plan.open_or_load(spark, raw_dir, output_root(spark, "warehouse", raw_dir))
+    """The published warehouse of the current ``raw_dir`` extracts, loading it first if needed."""
+    root = output_root(spark, "warehouse", raw_dir)
+    fingerprint = wh_plan.source_fingerprint(spark, raw_dir)
+    key = (spark.sparkContext.applicationId, root, fingerprint)
+    if key not in _OPENED:
+        _OPENED[key] = wh_plan.open_or_load(spark, raw_dir, root, fingerprint)
+    return _OPENED[key]
 
 
 # ---------------------------------------------------------------- load
@@ -71,7 +81,9 @@ def warehouse(spark: SparkSession, raw_dir: str) -> wh_plan.Warehouse:
 def load_star_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Run the full load (screen, build, write, publish) and return the published fact."""
     root = output_root(spark, "warehouse", raw_dir)
-    return wh_plan.load_star_warehouse(spark, raw_dir, root).fact
+    wh = wh_plan.load_star_warehouse(spark, raw_dir, root)
+    _OPENED[(spark.sparkContext.applicationId, root, wh_plan.source_fingerprint(spark, raw_dir))] = wh
+    return wh.fact
 
 
 def build_dim_geography(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -166,8 +178,17 @@ def refresh_warehouse_atomic(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def validate_raw_extracts(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """``table_name, rule, n``: raw rows the load must quarantine, per table and rule."""
-    return screen_raw(read_raw_extracts(spark, raw_dir)).rule_counts()
+    """``table_name, rule, n``: raw rows the load must quarantine, per table and rule.
+
+    The screened tables are cached while the counts run (each feeds several
+    counts); the result has at most one row per rule.
+    """
+    screening = screen_raw(read_raw_extracts(spark, raw_dir), persist=True)
+    try:
+        counts = screening.rule_counts().collect()
+    finally:
+        screening.release()
+    return spark.createDataFrame(counts, "table_name string, rule string, n bigint")
 
 
 def check_primary_keys(spark: SparkSession, raw_dir: str) -> DataFrame:

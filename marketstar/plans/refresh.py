@@ -32,10 +32,16 @@ class RefreshResult:
 def refresh_warehouse_atomic(spark: SparkSession, raw_dir: str, root: str) -> RefreshResult:
     """Publish a new warehouse under ``root`` only if no raw row breaks a rule."""
     fingerprint = source_fingerprint(spark, raw_dir)
-    screening = screen_raw(read_raw_extracts(spark, raw_dir))
-    violations = screening.rule_counts().agg(F.sum("n").alias("v")).first()["v"] or 0
+    screening = screen_raw(read_raw_extracts(spark, raw_dir), persist=True)
+    try:
+        violations = screening.rule_counts().agg(F.sum("n").alias("v")).first()["v"] or 0
+    except BaseException:
+        screening.release()
+        raise
     if violations:
+        screening.release()
         return RefreshResult(False, int(violations), 0, None)
+    # publish_load releases the cached screening once the tables are written.
     wh = publish_load(spark, build_warehouse(screening), root, raw_dir, fingerprint)
     return RefreshResult(True, 0, wh.fact.count(), wh)
 

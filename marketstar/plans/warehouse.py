@@ -214,9 +214,9 @@ def load_star_warehouse(spark: SparkSession, raw_dir: str, root: str) -> Warehou
     return publish_load(spark, plan, root, raw_dir, fingerprint)
 
 
-def open_or_load(spark: SparkSession, raw_dir: str, root: str) -> Warehouse:
+def open_or_load(spark: SparkSession, raw_dir: str, root: str, fingerprint: str | None = None) -> Warehouse:
     """The published warehouse of the current raw extracts, loading it if there is none."""
-    fingerprint = source_fingerprint(spark, raw_dir)
+    fingerprint = fingerprint or source_fingerprint(spark, raw_dir)
     found = open_published(spark, root, fingerprint)
     if found is not None:
         return found
