@@ -174,6 +174,16 @@ def refresh_warehouse_atomic(spark: SparkSession, raw_dir: str) -> DataFrame:
     return refresh.refresh_summary(spark, refresh.refresh_warehouse_atomic(spark, raw_dir, root))
 
 
+def check_warehouse_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """``table_name, key, n``: NULL or repeated primary keys in the published tables (none if sound)."""
+    return quality.check_warehouse_keys(dict(warehouse(spark, raw_dir).tables()))
+
+
+def check_warehouse_foreign_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """``table_name, column_name, key, n``: published rows whose reference has no parent row."""
+    return quality.check_warehouse_foreign_keys(dict(warehouse(spark, raw_dir).tables()))
+
+
 # ---------------------------------------------------------------- raw checks
 
 

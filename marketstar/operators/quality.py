@@ -221,3 +221,61 @@ def duplicate_rows(df: DataFrame, count_name: str = "copies") -> DataFrame:
 def duplicate_line_report(raw: RawExtracts) -> DataFrame:
     """Order lines delivered more than once as identical rows, with ``copies``."""
     return duplicate_rows(raw.order_lines)
+
+
+# Primary key of each warehouse table.
+WAREHOUSE_KEYS = {
+    "dim_geography": "geography_id",
+    "dim_customers": "customer_id",
+    "dim_sellers": "seller_id",
+    "dim_products": "product_id",
+    "dim_dates": "date_id",
+    "fact_order_items": "order_item_id",
+}
+
+# Foreign keys of the warehouse: (child table, column, parent table, parent key).
+WAREHOUSE_FOREIGN_KEYS = (
+    ("dim_customers", "geography_id", "dim_geography", "geography_id"),
+    ("dim_sellers", "geography_id", "dim_geography", "geography_id"),
+    ("fact_order_items", "customer_id", "dim_customers", "customer_id"),
+    ("fact_order_items", "seller_id", "dim_sellers", "seller_id"),
+    ("fact_order_items", "product_id", "dim_products", "product_id"),
+    ("fact_order_items", "order_date", "dim_dates", "date_id"),
+)
+
+
+def check_warehouse_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """``table_name, key, n``: NULL or repeated primary keys in the warehouse tables."""
+    frames = []
+    for table, key in WAREHOUSE_KEYS.items():
+        counts = tables[table].groupBy(F.col(key).cast("string").alias("key")).agg(
+            F.count(F.lit(1)).cast("long").alias("n")
+        )
+        frames.append(
+            counts.where((F.col("n") > 1) | F.col("key").isNull()).select(
+                F.lit(table).alias("table_name"), "key", "n"
+            )
+        )
+    return _union(frames)
+
+
+def check_warehouse_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """``table_name, column_name, key, n``: warehouse rows whose reference has no parent row."""
+    frames = []
+    for child, column, parent, parent_key in WAREHOUSE_FOREIGN_KEYS:
+        values = (
+            tables[child]
+            .where(F.col(column).isNotNull())
+            .groupBy(F.col(column).alias("key"))
+            .agg(F.count(F.lit(1)).cast("long").alias("n"))
+        )
+        parents = tables[parent].select(F.col(parent_key).alias("key")).distinct()
+        frames.append(
+            values.join(parents, "key", "left_anti").select(
+                F.lit(child).alias("table_name"),
+                F.lit(column).alias("column_name"),
+                F.col("key").cast("string").alias("key"),
+                "n",
+            )
+        )
+    return _union(frames)

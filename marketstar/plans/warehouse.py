@@ -227,3 +227,25 @@ def open_or_load(spark: SparkSession, raw_dir: str, root: str, fingerprint: str
 def build_from_raw(raw: RawExtracts) -> LoadPlan:
     """Screen and build in one call (nothing written)."""
     return build_warehouse(screen_raw(raw))
+
+
+def register_warehouse(spark: SparkSession, wh: Warehouse, database: str = "default") -> list[str]:
+    """Expose a published warehouse as catalog tables ``database.dim_*`` and ``fact_order_items``.
+
+    Lets SQL users query the star with ``spark.sql``.  Re-registering after a
+    new load points the names at the new version.
+    """
+    from marketstar.sources.sinks import register_tables
+
+    if wh.location is None:
+        raise ValueError("only a written warehouse can be registered")
+    locations = {name: f"{wh.location}/{name}" for name in WAREHOUSE_SCHEMAS}
+    return register_tables(spark, locations, database, {"fact_order_items": FACT_PARTITION_COLUMNS})
+
+
+def drop_warehouse(spark: SparkSession, database: str = "default", views: tuple[str, ...] = ("vw_sales_summary",)) -> None:
+    """Remove the warehouse's catalog entries (view first, then the fact, then dimensions)."""
+    from marketstar.sources.sinks import drop_tables
+
+    order = ["fact_order_items"] + [n for n in WAREHOUSE_SCHEMAS if n != "fact_order_items"]
+    drop_tables(spark, [f"`{database}`.`{n}`" for n in order], list(views))

@@ -74,14 +74,51 @@ def conform(df: DataFrame, schema: StructType, table: str) -> DataFrame:
     )
 
 
-def raw_path(raw_dir: str, table: str) -> str:
-    return f"{raw_dir.rstrip('/')}/{table}.parquet"
+def raw_path(raw_dir: str, table: str, fmt: str = "parquet") -> str:
+    return f"{raw_dir.rstrip('/')}/{table}.{fmt}"
 
 
-def read_raw(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
-    """Read one raw extract from ``raw_dir`` with its declared schema."""
-    df = spark.read.parquet(raw_path(raw_dir, table))
-    return conform(df, RAW_SCHEMAS[table], table)
+def conform_text(df: DataFrame, schema: StructType, table: str) -> DataFrame:
+    """Select ``schema``'s columns by name from an all-text table and cast them.
+
+    An empty field is NULL.  Casts are strict: text that is not a number,
+    decimal or timestamp of the declared type fails the job rather than
+    turning into NULL.
+    """
+    present = set(df.columns)
+    missing = [f.name for f in schema.fields if f.name not in present]
+    if missing:
+        raise RawSchemaError(f"{table}: missing column(s) {', '.join(missing)}")
+    return df.select(
+        *[
+            (df[f.name] if f.dataType.simpleString() == "string" else df[f.name].cast(f.dataType)).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
+def read_raw(spark: SparkSession, raw_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """Read one raw extract from ``raw_dir`` with its declared schema.
+
+    ``fmt`` is ``parquet`` (typed files, ``<table>.parquet``) or ``csv``
+    (``<table>.csv`` with a header row; every field read as text, then cast
+    by name).
+    """
+    if fmt == "parquet":
+        df = spark.read.parquet(raw_path(raw_dir, table))
+        return conform(df, RAW_SCHEMAS[table], table)
+    if fmt == "csv":
+        text = (
+            spark.read.option("header", True)
+            .option("inferSchema", False)
+            .option("multiLine", True)
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(raw_path(raw_dir, table, "csv"))
+        )
+        return conform_text(text, RAW_SCHEMAS[table], table)
+    raise ValueError(f"unsupported extract format {fmt!r}")
 
 
 @dataclass(frozen=True)
@@ -101,6 +138,6 @@ class RawExtracts:
         return [(name, self.table(name)) for name in RAW_SCHEMAS]
 
 
-def read_raw_extracts(spark: SparkSession, raw_dir: str) -> RawExtracts:
+def read_raw_extracts(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> RawExtracts:
     """Read all five raw extracts of a landing folder."""
-    return RawExtracts(**{name: read_raw(spark, raw_dir, name) for name in RAW_SCHEMAS})
+    return RawExtracts(**{name: read_raw(spark, raw_dir, name, fmt) for name in RAW_SCHEMAS})

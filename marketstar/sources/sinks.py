@@ -45,6 +45,45 @@ def append_by_name(df: DataFrame, table: str) -> None:
         df.sparkSession.catalog.dropTempView(view)
 
 
+def append_by_position(df: DataFrame, table: str) -> None:
+    """Append ``df`` to a stored table, matching columns by position."""
+    df.write.insertInto(table)
+
+
+def register_tables(
+    spark: SparkSession,
+    tables: dict[str, str],
+    database: str = "default",
+    partitions: dict[str, tuple[str, ...]] | None = None,
+) -> list[str]:
+    """Point catalog tables ``database.<name>`` at stored Parquet folders (replacing old entries).
+
+    For tables named in ``partitions`` (stored in ``column=value`` folders)
+    the partitions are recovered from storage.  The tables are external:
+    dropping them later removes only the catalog entries, never the files.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    names = []
+    for name, location in tables.items():
+        qualified = f"`{database}`.`{name}`"
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
+        if (partitions or {}).get(name):
+            # Partition columns are inferred from the folder names; register the folders.
+            spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+        names.append(f"{database}.{name}")
+    return names
+
+
+def drop_tables(spark: SparkSession, names: list[str], views: list[str] = ()) -> None:
+    """Drop views first, then tables (catalog entries only)."""
+    for view in views:
+        spark.sql(f"DROP VIEW IF EXISTS {view}")
+        spark.catalog.dropTempView(view)
+    for name in names:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def overwrite_table(df: DataFrame, path: str) -> None:
     """Empty the table at ``path`` and reload it with ``df``.
 
