@@ -3,15 +3,25 @@
 ``rank().over(Window.partitionBy(g).orderBy(desc(v)))`` sorts every row of a
 group in a single task; when one state holds a third of all buyers that task
 does a third of the work.  Here rows are range-partitioned on
-``(group, value desc)`` instead, so a large group is spread over many
-partitions, and rows with an identical (group, value) always land in the
-same partition.  Within a partition, rows are ranked per group with an
-ordinary window whose partitions are bounded by the range partition size.
-A small table of per-partition group counts - at most one row per
-(partition, group) present there - then gives each partition the number of
-rows of the same group in earlier partitions, all of which have strictly
-larger values.  rank = 1 + earlier rows with a larger value, which is
-``RANK()``: ties share a rank and leave gaps.
+``(group, value desc, tiebreak)`` instead.  The tiebreak is a hash of the
+whole row, so even a huge run of equal values is spread over several
+partitions.  The partitioned rows are checkpointed so that partition ids
+stay valid on retries.
+
+Within a partition, rows are ranked per group with an ordinary window whose
+size is bounded by the partition.  A small statistics table - one row per
+(partition, group) present - turns local ranks into global ones:
+
+* ``before``: rows of the group in earlier partitions, all of which have a
+  value at least as large as anything in this partition;
+* ``tied_before``: those of them equal to this partition's top value (a run
+  of equal values continued from earlier partitions), found by joining the
+  statistics table with itself on the group and ``bottom = top``.
+
+A row's rank is ``local_rank + before``, minus ``tied_before`` when its
+value equals the partition's top value.  That is ``1 + the number of rows
+of its group with a strictly greater value``: ties share a rank and leave
+gaps.
 """
 
 from __future__ import annotations
@@ -26,6 +36,10 @@ from marketstar.session import checkpoint_dir
 _PID = "__rank_partition"
 
 
+def _null_safe_equal(left: list[str], right: list[str]):
+    return [F.col(a).eqNullSafe(F.col(b)) for a, b in zip(left, right)]
+
+
 def rank_desc(
     df: DataFrame,
     group_by: Sequence[str],
@@ -35,33 +49,73 @@ def rank_desc(
 ) -> DataFrame:
     """Add ``name`` = 1 + rows of the same group with a strictly greater ``value``.
 
-    ``value`` must not be NULL.  ``group_by`` may be empty for a global rank.
+    ``value`` must not be NULL.  ``group_by`` may be empty for a global rank;
+    group keys may be NULL (NULL is a group of its own).
     """
     groups = list(group_by)
-    order = [F.col(c) for c in groups] + [F.col(value).desc()]
+    original = df.columns
+    order = [F.col(c) for c in groups] + [F.col(value).desc(), F.col("__tiebreak")]
     checkpoint_dir(df.sparkSession)
-    ranged = (
-        df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
-    )
-    # Fix partition contents so that partition ids stay valid on retries.
+    keyed = df.withColumn("__tiebreak", F.xxhash64(*original))
+    ranged = keyed.repartitionByRange(num_partitions, *order) if num_partitions else keyed.repartitionByRange(*order)
     fixed = ranged.checkpoint(eager=True).withColumn(_PID, F.spark_partition_id())
-    local = Window.partitionBy(_PID, *groups).orderBy(F.col(value).desc())
-    ranked_locally = fixed.withColumn("__local_rank", F.rank().over(local))
+
+    in_partition = Window.partitionBy(_PID, *groups)
+    local = fixed.withColumns(
+        {
+            "__local_rank": F.rank().over(in_partition.orderBy(F.col(value).desc())),
+            "__top": F.max(value).over(in_partition),
+            "__bottom": F.min(value).over(in_partition),
+        }
+    )
+    stats = local.groupBy(_PID, *groups).agg(
+        F.count(F.lit(1)).alias("__rows"),
+        F.first("__top").alias("__top"),
+        F.first("__bottom").alias("__bottom"),
+        F.count_if(F.col(value) == F.col("__bottom")).alias("__tail"),
+    )
     earlier = Window.partitionBy(*groups).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        fixed.groupBy(_PID, *groups)
-        .agg(F.count(F.lit(1)).alias("__rows"))
-        .withColumn("__offset", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)))
-        .drop("__rows")
+    stats = stats.withColumn("__before", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)))
+
+    # Rows of earlier partitions equal to this partition's top value.
+    prior = stats.select(
+        F.col(_PID).alias("__q_pid"),
+        *[F.col(c).alias(f"__q_{c}") for c in groups],
+        F.col("__bottom").alias("__q_bottom"),
+        F.col("__tail").alias("__q_tail"),
+    )
+    tied = (
+        stats.select(_PID, *groups, "__top")
+        .join(
+            prior,
+            _null_safe_equal(groups, [f"__q_{c}" for c in groups])
+            + [F.col("__q_bottom") == F.col("__top"), F.col("__q_pid") < F.col(_PID)],
+            "inner",
+        )
+        .groupBy(_PID, *groups)
+        .agg(F.sum("__q_tail").alias("__tied_before"))
+    )
+    renamed = tied.select(
+        F.col(_PID).alias("__t_pid"), *[F.col(c).alias(f"__t_{c}") for c in groups], "__tied_before"
+    )
+    offsets = stats.join(
+        renamed,
+        [F.col(_PID) == F.col("__t_pid")] + _null_safe_equal(groups, [f"__t_{c}" for c in groups]),
+        "left",
+    ).select(
+        F.col(_PID).alias("__o_pid"),
+        *[F.col(c).alias(f"__o_{c}") for c in groups],
+        "__before",
+        F.coalesce(F.col("__tied_before"), F.lit(0)).alias("__tied_before"),
     )
-    # Group keys may be NULL (a NULL category is a group of its own).
-    renamed = offsets.select(
-        F.col(_PID).alias("__o_pid"), *[F.col(c).alias(f"__o_{c}") for c in groups], "__offset"
+    joined = local.join(
+        offsets,
+        [F.col(_PID) == F.col("__o_pid")] + _null_safe_equal(groups, [f"__o_{c}" for c in groups]),
+        "inner",
     )
-    condition = [F.col(_PID) == F.col("__o_pid")] + [
-        F.col(c).eqNullSafe(F.col(f"__o_{c}")) for c in groups
-    ]
-    joined = ranked_locally.join(renamed, condition, "inner")
-    return joined.withColumn(name, (F.col("__offset") + F.col("__local_rank")).cast("long")).drop(
-        _PID, "__local_rank", "__offset", "__o_pid", *[f"__o_{c}" for c in groups]
+    rank = (
+        F.col("__local_rank")
+        + F.col("__before")
+        - F.when(F.col(value) == F.col("__top"), F.col("__tied_before")).otherwise(F.lit(0))
     )
+    return joined.withColumn(name, rank.cast("long")).select(*original, name)

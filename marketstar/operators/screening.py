@@ -35,6 +35,7 @@ from marketstar.schema import MONEY, RAW_SCHEMAS
 from marketstar.sources.raw import RawExtracts
 
 RULES = "rules"
+LINE_SEQUENCE = "__line_seq"
 
 # Quarantine rule names per raw table.
 TABLE_RULES = {
@@ -263,6 +264,9 @@ def screen_lines(
     accepted dimension is measured small, and otherwise runs as sort-merge
     joins with skewed partitions split.
     """
+    # Scan position of each raw line: the last sort key of the fact numbering,
+    # so that even a run of identical lines can be split across partitions.
+    lines = lines.withColumn(LINE_SEQUENCE, F.monotonically_increasing_id())
     known_products = products.accepted.select(
         "product_id", F.lit(True).alias("__known_product")
     )

@@ -31,7 +31,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from marketstar.operators import dimensions as dims
 from marketstar.operators.fact import adjust_low_prices, delete_null_prices
 from marketstar.operators.keys import number_fixed, sort_and_fix
-from marketstar.operators.screening import Screening, ScreenedLines, screen_raw
+from marketstar.operators.screening import LINE_SEQUENCE, Screening, ScreenedLines, screen_raw
 from marketstar.schema import FACT_COLUMNS, FACT_KEY_ORDER, FACT_PARTITION_COLUMNS, WAREHOUSE_SCHEMAS
 from marketstar.sources.raw import RAW_SCHEMAS, RawExtracts, raw_path, read_raw_extracts
 from marketstar.sources.versions import latest_version, mark_committed, new_version_id, version_path
@@ -80,7 +80,7 @@ def build_warehouse(screening: Screening) -> LoadPlan:
     run once.  Place keys are assigned in one pass as well.  Everything else
     stays lazy until written.
     """
-    lines = ScreenedLines(sort_and_fix(screening.lines.flagged, list(FACT_KEY_ORDER)))
+    lines = ScreenedLines(sort_and_fix(screening.lines.flagged, [*FACT_KEY_ORDER, LINE_SEQUENCE]))
     keyed = number_fixed(screening.fact_rows(lines), "order_item_id").select(*FACT_COLUMNS)
     fact = delete_null_prices(adjust_low_prices(keyed))
     geography = dims.build_dim_geography(screening.buyers, screening.sellers)

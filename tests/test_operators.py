@@ -147,6 +147,19 @@ def test_rank_within_groups_matches_brute_force_with_a_dominant_group(spark):
         assert got[i] == expected
 
 
+@pytest.mark.parametrize("partitions", [2, 7])
+def test_rank_with_ties_spread_over_partitions(spark, partitions):
+    rng = random.Random(partitions)
+    rows = []
+    for i in range(3000):
+        group = "big" if rng.random() < 0.7 else rng.choice(["a", None])
+        rows.append((group, f"id{i}", rng.choice([5, 5, 5, 7, 1])))
+    df = spark.createDataFrame(rows, "g string, id string, v long")
+    got = {r.id: r.rk for r in rank_desc(df, ["g"], "v", "rk", num_partitions=partitions).collect()}
+    for g, i, v in rows:
+        assert got[i] == 1 + sum(1 for g2, _, v2 in rows if g2 == g and v2 > v)
+
+
 def test_global_rank_without_groups(spark):
     rows = [("x", 5), ("y", 7), ("z", 5), ("w", 1)]
     df = spark.createDataFrame(rows, "id string, v long")
