@@ -184,6 +184,15 @@ def check_warehouse_foreign_keys(spark: SparkSession, raw_dir: str) -> DataFrame
     return quality.check_warehouse_foreign_keys(dict(warehouse(spark, raw_dir).tables()))
 
 
+def quarantine_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """``table_name, rule, record``: raw rows the published load quarantined, one row per rule broken.
+
+    ``record`` holds the raw row as JSON, for data stewards to correct at
+    the source.
+    """
+    return wh_plan.read_quarantine(spark, warehouse(spark, raw_dir))
+
+
 # ---------------------------------------------------------------- raw checks
 
 

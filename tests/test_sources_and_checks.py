@@ -71,3 +71,11 @@ def test_warehouse_checks_pass_on_a_load_and_find_planted_faults(spark, tmp_path
     assert keys == {("dim_customers", "c1", 2)}
     orphans = {(r.table_name, r.column_name, r.key, r.n) for r in quality.check_warehouse_foreign_keys(broken).collect()}
     assert orphans == {("fact_order_items", "product_id", "p3", 1)}
+
+
+def test_quarantine_report_agrees_with_the_rule_counts(spark, data_root):
+    folder = str(data_root / "odd")
+    report = jobs.quarantine_report(spark, folder).groupBy("table_name", "rule").count()
+    got = {(r.table_name, r.rule): r["count"] for r in report.collect()}
+    expected = {(r.table_name, r.rule): r.n for r in jobs.validate_raw_extracts(spark, folder).collect()}
+    assert got == expected and got
