@@ -43,7 +43,8 @@ from marketstar.sources.sinks import (
     stage_extracts,
     unique_table_name,
 )
-from marketstar.sources.versions import commit_table, new_version_id, read_current
+from marketstar.sources.keyed_table import KeyedTable
+from marketstar.sources.versions import new_version_id
 
 # ---------------------------------------------------------------- locations
 
@@ -269,17 +270,16 @@ def reload_dim_products(spark: SparkSession, raw_dir: str, runs: int = 2) -> Dat
 
 
 def _merge_buyers(spark: SparkSession, raw_dir: str, kind: str, latest: bool, runs: int = 2) -> DataFrame:
-    """Merge buyer records into a new, initially empty stored table ``runs`` times."""
+    """Merge buyer records ``runs`` times into a new, initially empty keyed table."""
     root = f"{output_root(spark, kind, raw_dir)}/{new_version_id()}"
+    table = KeyedTable(spark, root, "customer_id", BUYER_RECORD_SCHEMA)
     records = buyer_records(read_raw(spark, raw_dir, "buyer_accounts"))
     for _ in range(runs):
-        target = read_current(spark, root, BUYER_RECORD_SCHEMA)
         if latest:
-            merged = upsert_latest(target, records)
+            table.merge(records, upsert_latest)
         else:
-            merged = target.unionByName(insert_new(target, records))
-        commit_table(merged, root)
-    return read_current(spark, root)
+            table.merge(records, lambda current, updates: current.unionByName(insert_new(current, updates)))
+    return table.read()
 
 
 def upsert_latest_buyers(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -171,3 +171,20 @@ def test_date_range_read_prunes_partitions(spark, tmp_path):
     expected = fact.where(F.col("order_date").between(dt.date(2018, 1, 1), dt.date(2018, 2, 28)))
     assert sorted(map(tuple, q.collect())) == sorted(map(tuple, expected.collect()))
     assert q.count() == 4
+
+
+def test_keyed_table_rewrites_only_touched_buckets(spark, tmp_path):
+    from marketstar.operators.merge import BUYER_RECORD_SCHEMA
+    from marketstar.sources.keyed_table import KeyedTable
+
+    table = KeyedTable(spark, str(tmp_path / "buyers"), "customer_id", BUYER_RECORD_SCHEMA, buckets=8)
+    # Made-up buyer records spread over the buckets.
+    first = [(f"k{i}", f"u{i}", "c", "s", T[0]) for i in range(40)]
+    table.merge(spark.createDataFrame(first, BUYER_RECORD_SCHEMA), upsert_latest)
+    before = table.manifest()
+    table.merge(spark.createDataFrame([("k3", "u3", "new", "s", T[1])], BUYER_RECORD_SCHEMA), upsert_latest)
+    after = table.manifest()
+    changed = {b for b in after if after[b] != before.get(b)}
+    assert len(changed) == 1
+    rows = _as_dict(table.read())
+    assert len(rows) == 40 and rows["k3"][1] == "new" and rows["k4"][1] == "c"
