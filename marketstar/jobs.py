@@ -39,12 +39,11 @@ from marketstar.sources.raw import read_raw, read_raw_extracts
 from marketstar.sources.sinks import (
     append_by_name,
     create_table,
-    overwrite_table,
     stage_extracts,
     unique_table_name,
 )
 from marketstar.sources.keyed_table import KeyedTable
-from marketstar.sources.versions import new_version_id
+from marketstar.sources.versions import commit_table, new_version_id, read_current
 
 # ---------------------------------------------------------------- locations
 
@@ -261,12 +260,18 @@ def append_catalog_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def reload_dim_products(spark: SparkSession, raw_dir: str, runs: int = 2) -> DataFrame:
-    """Truncate and reload the stored product dimension ``runs`` times; return the stored rows."""
-    path = f"{output_root(spark, 'reloaded', raw_dir)}/dim_products"
+    """Empty and reload the stored product dimension ``runs`` times; return the stored rows.
+
+    Each reload commits the freshly built dimension as a new version of the
+    stored table, replacing the previous version for every reader, so rows
+    never accumulate and a reload that stops midway leaves the previous
+    contents in place.
+    """
+    root = f"{output_root(spark, 'reloaded', raw_dir)}/dim_products"
     for _ in range(runs):
         built = dimensions.build_dim_products(screen_products(read_raw(spark, raw_dir, "product_catalog")))
-        overwrite_table(built, path)
-    return spark.read.parquet(path)
+        commit_table(built, root)
+    return read_current(spark, root)
 
 
 def _merge_buyers(spark: SparkSession, raw_dir: str, kind: str, latest: bool, runs: int = 2) -> DataFrame:

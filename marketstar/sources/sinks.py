@@ -1,4 +1,8 @@
-"""Writing tables: staging copies, appends by column name, truncate-and-reload."""
+"""Writing tables: staging copies, appends by name or position, catalog registration.
+
+Reloads that replace a table's contents go through versioned folders
+(:mod:`marketstar.sources.versions`) so that nothing is deleted in place.
+"""
 
 from __future__ import annotations
 
@@ -82,12 +86,3 @@ def drop_tables(spark: SparkSession, names: list[str], views: list[str] = ()) ->
         spark.catalog.dropTempView(view)
     for name in names:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
-def overwrite_table(df: DataFrame, path: str) -> None:
-    """Empty the table at ``path`` and reload it with ``df``.
-
-    ``df`` must not read from ``path`` itself: Spark deletes the old files
-    before the new ones are written.
-    """
-    df.write.mode("overwrite").parquet(path)
