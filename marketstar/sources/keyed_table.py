@@ -68,7 +68,8 @@ class KeyedTable:
         merged = combine(current, keyed_updates.drop(BUCKET)).withColumn(BUCKET, self._bucket())
         version = new_version_id()
         folder = f"{self.root}/data/{version}"
-        merged.write.partitionBy(BUCKET).parquet(folder)
+        # One writer per bucket: one file per touched bucket instead of one per task and bucket.
+        merged.repartition(BUCKET).write.partitionBy(BUCKET).parquet(folder)
         try:
             present = {r[0] for r in self.spark.read.parquet(folder).select(BUCKET).distinct().collect()}
         except AnalysisException:

@@ -124,8 +124,10 @@ def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Replace exactly the partitions present in ``df``, one writer per partition."""
     (
-        df.write.mode("overwrite")
+        df.repartition(*partition_cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
