@@ -211,26 +211,32 @@ def validate_raw_extracts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def check_primary_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """``table_name, key, n``: raw ids carrying more than one distinct tuple of loaded values."""
     return quality.check_primary_keys(read_raw_extracts(spark, raw_dir))
 
 
 def check_not_null(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """``table_name, column_name, n``: missing values in the columns the star schema requires."""
     return quality.check_not_null(read_raw_extracts(spark, raw_dir))
 
 
 def check_ranges(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """``table_name, column_name, n``: negative weights, prices and freight values."""
     return quality.check_ranges(read_raw_extracts(spark, raw_dir))
 
 
 def check_foreign_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """``table_name, column_name, key, n``: raw references to ids missing from their parent extract."""
     return quality.check_foreign_keys(read_raw_extracts(spark, raw_dir))
 
 
 def staging_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """``table_name, n``: imported buyer, order header and order line rows."""
     return quality.staging_row_counts(read_raw_extracts(spark, raw_dir))
 
 
 def duplicate_line_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Order lines delivered more than once as identical rows, with ``copies``."""
     return quality.duplicate_line_report(read_raw_extracts(spark, raw_dir))
 
 
