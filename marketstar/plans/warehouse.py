@@ -80,7 +80,8 @@ def build_warehouse(screening: Screening) -> LoadPlan:
     run once.  Place keys are assigned in one pass as well.  Everything else
     stays lazy until written.
     """
-    lines = ScreenedLines(sort_and_fix(screening.lines.flagged, [*FACT_KEY_ORDER, LINE_SEQUENCE]))
+    kept = screening.lines.flagged.drop("purchase_instant")  # used only by lateness rules
+    lines = ScreenedLines(sort_and_fix(kept, [*FACT_KEY_ORDER, LINE_SEQUENCE]))
     keyed = number_fixed(screening.fact_rows(lines), "order_item_id").select(*FACT_COLUMNS)
     fact = delete_null_prices(adjust_low_prices(keyed))
     geography = dims.build_dim_geography(screening.buyers, screening.sellers)
