@@ -365,3 +365,8 @@ approx_heavy_sellers = _analysis(sellers.approx_heavy_sellers)
 
 customer_value_clusters = _analysis(models.customer_value_clusters)
 monthly_revenue_forecast = _analysis(models.monthly_revenue_forecast)
+
+
+def months_above_mean_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """``year, month, revenue``: months whose exact revenue beats the mean monthly revenue."""
+    return trends.months_above_average(warehouse(spark, raw_dir), baseline="month")
