@@ -250,3 +250,27 @@ def drop_warehouse(spark: SparkSession, database: str = "default", views: tuple[
 
     order = ["fact_order_items"] + [n for n in WAREHOUSE_SCHEMAS if n != "fact_order_items"]
     drop_tables(spark, [f"`{database}`.`{n}`" for n in order], list(views))
+
+
+def create_star_schema(spark: SparkSession, root: str, database: str = "default") -> list[str]:
+    """Create the six star tables empty, typed as declared, at ``root``/<table>.
+
+    The fact is partitioned by purchase year and month, as every load stores
+    it.  Tables that already exist are left as they are.
+    """
+    from marketstar.sources.sinks import create_table
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    names = []
+    for name, schema in WAREHOUSE_SCHEMAS.items():
+        qualified = f"{database}.{name}"
+        if spark.catalog.tableExists(qualified):
+            names.append(qualified)
+            continue
+        if name == "fact_order_items":
+            full = _stored_fact_schema()
+            create_table(spark, qualified, full, f"{root}/{name}", partitioned_by=FACT_PARTITION_COLUMNS)
+        else:
+            create_table(spark, qualified, schema, f"{root}/{name}")
+        names.append(qualified)
+    return names

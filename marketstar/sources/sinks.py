@@ -28,10 +28,21 @@ def stage_extracts(raw: RawExtracts, staging_root: str) -> dict[str, str]:
     return paths
 
 
-def create_table(spark: SparkSession, name: str, schema: StructType, location: str) -> str:
-    """Create an empty Parquet table ``name`` with ``schema`` (column order kept) at ``location``."""
+def create_table(
+    spark: SparkSession,
+    name: str,
+    schema: StructType,
+    location: str,
+    partitioned_by: tuple[str, ...] = (),
+) -> str:
+    """Create an empty Parquet table ``name`` (``table`` or ``database.table``) at ``location``.
+
+    Columns keep ``schema``'s order; ``partitioned_by`` names folder partition columns.
+    """
+    quoted = ".".join(f"`{part}`" for part in name.split("."))
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE `{name}` ({columns}) USING parquet LOCATION '{location}'")
+    partitioning = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partitioned_by)})" if partitioned_by else ""
+    spark.sql(f"CREATE TABLE {quoted} ({columns}) USING parquet{partitioning} LOCATION '{location}'")
     return name
 
 

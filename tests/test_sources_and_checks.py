@@ -79,3 +79,18 @@ def test_quarantine_report_agrees_with_the_rule_counts(spark, data_root):
     got = {(r.table_name, r.rule): r["count"] for r in report.collect()}
     expected = {(r.table_name, r.rule): r.n for r in jobs.validate_raw_extracts(spark, folder).collect()}
     assert got == expected and got
+
+
+def test_star_schema_is_created_empty_and_typed(spark, tmp_path):
+    from marketstar.schema import WAREHOUSE_SCHEMAS
+
+    names = wh_plan.create_star_schema(spark, str(tmp_path / "star"), "star_empty")
+    assert sorted(names) == sorted(f"star_empty.{n}" for n in WAREHOUSE_SCHEMAS)
+    for name, schema in WAREHOUSE_SCHEMAS.items():
+        table = spark.table(f"star_empty.{name}")
+        assert table.count() == 0
+        assert [(f.name, f.dataType) for f in table.schema.fields][: len(schema.fields)] == [
+            (f.name, f.dataType) for f in schema.fields
+        ]
+    wh_plan.drop_warehouse(spark, "star_empty")
+    assert spark.catalog.listTables("star_empty") == []
