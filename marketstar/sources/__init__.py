@@ -1 +1 @@
-"""sources"""
+"""Reading raw extracts and writing tables: typed readers, sinks, versioned folders, keyed tables."""

@@ -1 +1 @@
-"""streaming"""
+"""Streaming loads of the star schema from landing folders."""
