@@ -94,3 +94,16 @@ def test_star_schema_is_created_empty_and_typed(spark, tmp_path):
         ]
     wh_plan.drop_warehouse(spark, "star_empty")
     assert spark.catalog.listTables("star_empty") == []
+
+
+def test_command_line_runs_a_job_and_writes_its_result(spark, tmp_path, capsys):
+    from marketstar.__main__ import available_jobs, main
+
+    assert {"load_star_warehouse", "revenue_by_state", "validate_raw_extracts"} <= set(available_jobs())
+    raw = fx.write_raw(spark, str(tmp_path / "raw"))
+    out = str(tmp_path / "report")
+    assert main(["revenue_by_state", raw, "--output", out], spark=spark) == 0
+    written = sorted(map(tuple, spark.read.parquet(out).collect()))
+    assert written == sorted(map(tuple, jobs.revenue_by_state(spark, raw).collect()))
+    assert main(["top_category", raw], spark=spark) == 0
+    assert "books" in capsys.readouterr().out
