@@ -24,6 +24,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -48,6 +49,8 @@ class Warehouse:
     dim_dates: DataFrame
     fact: DataFrame
     location: str | None = None
+    # The fact with its dimension attributes joined once at load time (see ``build_sales``).
+    sales: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return self.fact if name == "fact_order_items" else getattr(self, name)
@@ -142,14 +145,59 @@ def read_fact_date_range(
     )
 
 
+SALES_TABLE = "sales_wide"
+
+# Version of the stored layout; a published warehouse of another layout is not reused.
+LAYOUT_VERSION = "layout2"
+
+
+def build_sales(wh: Warehouse) -> DataFrame:
+    """Fact rows with their dimension attributes, for analyses that would otherwise join.
+
+    Adds the buyer's person and normalised state, the seller's state, the
+    product's category and weight, and the purchase year and month.  Every
+    join follows a foreign key the load guarantees, so the rows are exactly
+    the fact's.  Building it once per load spares each analysis a shuffle of
+    the whole fact.
+    """
+    customers = wh.dim_customers.select("customer_id", "customer_unique_id", "geography_id")
+    buyer_places = wh.dim_geography.select("geography_id", "state")
+    seller_places = wh.dim_geography.select(
+        F.col("geography_id").alias("seller_geography_id"), F.col("state").alias("seller_state")
+    )
+    sellers = wh.dim_sellers.select("seller_id", F.col("geography_id").alias("seller_geography_id"))
+    products = wh.dim_products.select("product_id", "category", "weight_g")
+    dates = wh.dim_dates.select(F.col("date_id").alias("order_date"), "year", "month")
+    return (
+        wh.fact.join(customers, "customer_id")
+        .join(buyer_places, "geography_id")
+        .join(sellers, "seller_id")
+        .join(seller_places, "seller_geography_id")
+        .join(products, "product_id")
+        .join(dates, "order_date")
+        .select(
+            *FACT_COLUMNS,
+            "customer_unique_id",
+            "state",
+            "seller_state",
+            "category",
+            "weight_g",
+            "year",
+            "month",
+        )
+    )
+
+
 def write_run(plan: LoadPlan, run_path: str) -> None:
-    """Write the six tables and the quarantine into ``run_path`` (unpublished)."""
+    """Write the six tables, the wide sales table and the quarantine into ``run_path`` (unpublished)."""
     wh = plan.warehouse
     for name, df in wh.tables():
         if name == "fact_order_items":
             write_fact(df, f"{run_path}/{name}")
         else:
             df.write.mode("errorifexists").parquet(f"{run_path}/{name}")
+    # Built from the tables just written, so it matches them exactly.
+    write_fact(build_sales(open_run(plan.warehouse.fact.sparkSession, run_path)), f"{run_path}/{SALES_TABLE}")
     (
         plan.quarantine()
         .write.mode("errorifexists")
@@ -165,8 +213,12 @@ def open_run(spark: SparkSession, run_path: str) -> Warehouse:
         for name in WAREHOUSE_SCHEMAS
         if name != "fact_order_items"
     }
+    try:
+        sales = spark.read.parquet(f"{run_path}/{SALES_TABLE}").drop(*FACT_PARTITION_COLUMNS)
+    except AnalysisException:
+        sales = None  # written by older versions of the load, or still being written
     return Warehouse(
-        fact=read_fact(spark, f"{run_path}/fact_order_items"), location=run_path, **tables
+        fact=read_fact(spark, f"{run_path}/fact_order_items"), location=run_path, sales=sales, **tables
     )
 
 
@@ -186,6 +238,8 @@ def source_fingerprint(spark: SparkSession, raw_dir: str) -> str:
 
     Lists files through the ``binaryFile`` source without reading their
     content; the digest is a sum of per-file hashes, computed on executors.
+    It ends with the stored layout's version, so a warehouse published by a
+    load that stored its tables differently is rebuilt rather than reused.
     """
     paths = [raw_path(raw_dir, t) for t in RAW_SCHEMAS]
     files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
@@ -193,7 +247,7 @@ def source_fingerprint(spark: SparkSession, raw_dir: str) -> str:
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h"),
     ).first()
-    return f"{row['n']}-{row['h']}"
+    return f"{row['n']}-{row['h']}-{LAYOUT_VERSION}"
 
 
 def publish_load(spark: SparkSession, plan: LoadPlan, root: str, source: str, fingerprint: str) -> Warehouse:

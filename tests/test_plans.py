@@ -42,6 +42,14 @@ def test_fact_scan_reads_only_needed_columns(spark, data_root):
     # The adaptive plan prints both its initial and its final form.
     for scan in fact_scans:
         schema = scan.split("ReadSchema: ")[1]
-        assert "price" in schema and "customer_id" in schema
+        assert "price" in schema
         for unused in ("order_id", "seller_id", "product_id", "freight_value"):
             assert unused not in schema, schema
+
+
+def test_state_analyses_read_the_wide_sales_table_without_joins(spark, data_root):
+    df = jobs.revenue_by_state(spark, str(data_root / "sf0.001"))
+    df.collect()
+    plan = _plan(df)
+    assert "Join" not in plan.split("== Initial Plan ==")[0]
+    assert "ReadSchema: struct<price:decimal(18,4),state:string>" in plan
