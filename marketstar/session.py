@@ -27,6 +27,11 @@ RECOMMENDED_SQL_CONF = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     # Decimal arithmetic must fail loudly rather than turn into NULL.
     "spark.sql.ansi.enabled": "true",
+    # Streaming join and aggregation state lives in RocksDB on local disk,
+    # not on the JVM heap, so it can grow with every landed row.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
