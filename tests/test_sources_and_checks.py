@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketstar import jobs
@@ -107,3 +108,25 @@ def test_command_line_runs_a_job_and_writes_its_result(spark, tmp_path, capsys):
     assert written == sorted(map(tuple, jobs.revenue_by_state(spark, raw).collect()))
     assert main(["top_category", raw], spark=spark) == 0
     assert "books" in capsys.readouterr().out
+
+
+def test_csv_fields_keep_inner_spaces_read_empty_as_null_and_reject_bad_numbers(spark, tmp_path):
+    from marketstar.sources.raw import read_raw
+
+    folder = tmp_path / "csv"
+    (folder / "product_catalog.csv").mkdir(parents=True)
+    # Made-up catalogue rows: a padded category, an empty weight, a quoted empty category.
+    (folder / "product_catalog.csv" / "part-0.csv").write_text(
+        'product_id,product_weight_g,product_category_name\n'
+        'p1,500," toys "\n'
+        'p2,,books\n'
+        'p3,7,\n',
+        encoding="utf-8",
+    )
+    rows = {r.product_id: (r.product_category_name, r.product_weight_g) for r in read_raw(spark, str(folder), "product_catalog", "csv").collect()}
+    assert rows == {"p1": (" toys ", 500), "p2": ("books", None), "p3": (None, 7)}
+    (folder / "product_catalog.csv" / "part-1.csv").write_text(
+        "product_id,product_weight_g,product_category_name\np4,heavy,garden\n", encoding="utf-8"
+    )
+    with pytest.raises(Exception):
+        read_raw(spark, str(folder), "product_catalog", "csv").collect()
