@@ -27,13 +27,10 @@ RECOMMENDED_SQL_CONF = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     # Decimal arithmetic must fail loudly rather than turn into NULL.
     "spark.sql.ansi.enabled": "true",
-    # Streaming join and aggregation state lives in RocksDB on local disk,
-    # not on the JVM heap, so it can grow with every landed row.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply :data:`RECOMMENDED_SQL_CONF` to a session and return it."""
@@ -42,6 +39,18 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def use_rocksdb_state(spark: SparkSession) -> SparkSession:
+    """Keep streaming join and aggregation state in RocksDB on local disk, off the JVM heap.
+
+    For streaming loads whose state outgrows executor memory (the keyed
+    load's join state grows with every landed row).  Call it before a stream
+    first starts: a checkpoint keeps the state store it was created with.
+    On small state the default in-memory store is faster.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+    return spark
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
