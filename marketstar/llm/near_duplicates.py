@@ -9,8 +9,10 @@ reaches a threshold; linked documents form groups.  The steps:
    by a hash of the bin and the attempt, so equal bins borrow alike.
 3. Bins are banded into bucket keys.  Small sets, for which minima say little,
    use their lowest hashes as keys instead: two similar sets always share one.
-4. Buckets are not paired up within.  A few members, each the smallest under
-   its own hash, are star centres that the others are compared with.
+4. Buckets are not paired up within.  All members are compared with a few star
+   centres: the most typical ones, which share buckets with the most documents,
+   so that copies of one original meet it however many there are, and some
+   drawn by a hash of their id.
 5. Candidates of similar size whose sketches agree are confirmed on full sets.
 
 Empty and NULL texts have an empty set and are linked with nothing.  Rows that
@@ -31,7 +33,7 @@ from marketstar.llm.shingles import mix, shingle_sets
 from marketstar.session import checkpoint_dir
 
 BANDS, ROWS = 32, 3
-CENTRES = 6
+TYPICAL_CENTRES, DRAWN_CENTRES = 3, 6
 _SMALL = 64  # sets up to this size are matched by their lowest hashes
 _SKETCH_AGREES = 42  # of 64 bits; similarity 0.75 gives 56 on average, unrelated sets 32
 _U = np.uint64
@@ -118,13 +120,17 @@ def _bucket_rows(texts: DataFrame, words: int, percent: int) -> DataFrame:
 
 def _candidates(rows: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs (a, b) of each bucket's members with its star centres."""
-    shared = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    members = rows.join(shared, "key").checkpoint()
+    shared = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    filed = rows.join(shared, "key").checkpoint()
+    typical = filed.groupBy("id").agg(F.sum("n").alias("typical"))
+    members = filed.join(typical, "id").select("key", F.struct("typical", "id", "size", "sketch").alias("m"))
+    part = F.pmod(F.xxhash64("m.id"), F.lit(TYPICAL_CENTRES))
+    drawn = [F.min_by("m", F.xxhash64("m.id", F.lit(k))) for k in range(DRAWN_CENTRES)]
+    most_typical = [F.max(F.when(part == k, F.col("m"))) for k in range(TYPICAL_CENTRES)]
     centres = members.groupBy("key").agg(
-        F.array_distinct(
-            F.array(*[F.min(F.struct(F.xxhash64("id", "key", F.lit(k)), "id", "size", "sketch")) for k in range(CENTRES)])
-        ).alias("centres")
+        F.array_distinct(F.array_compact(F.array(*most_typical, *drawn))).alias("centres")
     )
+    members = members.select("key", "m.*")
     stars = members.join(centres, "key").select("id", "size", "sketch", F.explode("centres").alias("c"))
     agree = 64 - F.bit_count(F.col("sketch").bitwiseXOR(F.col("c.sketch")))
     similar = (
