@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.llm.byte_bpe import decode_documents, encode_documents
 from marketstar.llm.near_duplicates import near_duplicate_groups
+from marketstar.llm.personal_data import KINDS, find_personal_data
+from marketstar.llm.quality_rules import judge_quality
+from marketstar.llm.source_mixing import mix_sources
 from marketstar.llm.url_filter import Rule, judge_urls
 
 URL_RULES = (
@@ -51,3 +54,42 @@ def encode_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Shingle count, group and whether it stays, for every document."""
     return near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def quality_of(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents with their quality verdict; documents labelled good are the trusted text."""
+    return judge_quality(docs, read_table(spark, folder, "labels").where("quality = 1"))
+
+
+def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Repetition and length measures, score and verdict of every document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return quality_of(spark, docs, folder).drop("text")
+
+
+def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document in an order that follows the sources' target weights."""
+    return mix_sources(read_table(spark, folder, "documents").select("doc_id", "source"))
+
+
+def joined_spans(spans: Column | str) -> Column:
+    """kind:start:end of each span, joined by commas."""
+    one = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
+    return F.concat_ws(",", F.transform(spans, one))
+
+
+def find_document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts by kind, digest of the pattern spans and all spans of every document."""
+    found = find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    count = lambda kind: F.size(F.filter("pattern_spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(joined_spans("pattern_spans"), 256).alias("base_sha256"),
+        joined_spans("spans").alias("spans"),
+    )
+
+
+def with_text_length(docs: DataFrame) -> DataFrame:
+    """``n_chars`` made to agree with the text."""
+    return docs.withColumn("n_chars", F.length("text").cast("long"))
