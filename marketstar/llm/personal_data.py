@@ -194,11 +194,11 @@ def train_tagger(texts: list[str], rows: int = TRAINING_ROWS) -> CharTagger:
 
 
 def fit_on_corpus(docs: DataFrame, text: str = "text") -> CharTagger:
-    """Train on up to ``TRAINING_TEXTS`` stretches around digits and at signs, drawn by a hash of the text."""
+    """Train on up to ``TRAINING_TEXTS`` stretches around digits and at signs, one for each class of their hash."""
     place = F.regexp_instr(F.col(text), F.lit("[0-9@]"))
     stretch = F.substring(F.col(text), F.greatest(place - 100, F.lit(1)), F.lit(200)).alias("stretch")
-    drawn = docs.where(place > 0).select(stretch).orderBy(F.xxhash64("stretch"), "stretch").limit(TRAINING_TEXTS)
-    return train_tagger([row[0] for row in drawn.collect()])
+    classes = docs.where(place > 0).select(stretch).groupBy(F.pmod(F.xxhash64("stretch"), F.lit(TRAINING_TEXTS)))
+    return train_tagger(sorted(row[1] for row in classes.agg(F.min("stretch")).collect()))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", tagger: CharTagger | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from marketstar.llm.byte_bpe import decode_documents, encode_documents
 from marketstar.llm.near_duplicates import near_duplicate_groups
 from marketstar.llm.personal_data import KINDS, find_personal_data
 from marketstar.llm.quality_rules import judge_quality
+from marketstar.llm.secret_scan import PATTERNS as SECRET_PATTERNS
+from marketstar.llm.secret_scan import find_secrets
 from marketstar.llm.source_mixing import mix_sources
 from marketstar.llm.url_filter import Rule, judge_urls
 
@@ -78,18 +81,27 @@ def joined_spans(spans: Column | str) -> Column:
     return F.concat_ws(",", F.transform(spans, one))
 
 
-def find_document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts by kind, digest of the pattern spans and all spans of every document."""
-    found = find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+def _span_summary(found: DataFrame, kinds: Iterable[str]) -> DataFrame:
+    """Counts by kind, digest of the pattern spans, and all spans."""
     count = lambda kind: F.size(F.filter("pattern_spans", lambda s: s["kind"] == kind)).cast("long")
     return found.select(
         "doc_id",
-        *[count(kind).alias(f"n_{kind}") for kind in KINDS],
+        *[count(kind).alias(f"n_{kind}") for kind in kinds],
         F.sha2(joined_spans("pattern_spans"), 256).alias("base_sha256"),
         joined_spans("spans").alias("spans"),
     )
 
 
+def find_document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    return _span_summary(find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text")), KINDS)
+
+
+def find_document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document."""
+    return _span_summary(find_secrets(read_table(spark, folder, "documents").select("doc_id", "text")), SECRET_PATTERNS)
+
+
 def with_text_length(docs: DataFrame) -> DataFrame:
     """``n_chars`` made to agree with the text."""
     return docs.withColumn("n_chars", F.length("text").cast("long"))
