@@ -12,6 +12,7 @@ from marketstar.llm.byte_bpe import decode_documents, encode_documents
 from marketstar.llm.near_duplicates import near_duplicate_groups
 from marketstar.llm.personal_data import KINDS, find_personal_data
 from marketstar.llm.quality_rules import judge_quality
+from marketstar.llm.repeated_passages import remove_repeated_passages
 from marketstar.llm.secret_scan import PATTERNS as SECRET_PATTERNS
 from marketstar.llm.secret_scan import find_secrets
 from marketstar.llm.source_mixing import mix_sources
@@ -105,3 +106,9 @@ def find_document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def with_text_length(docs: DataFrame) -> DataFrame:
     """``n_chars`` made to agree with the text."""
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and runs removed from every document, and a digest of what stays."""
+    cut = remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))
