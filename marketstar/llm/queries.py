@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.llm.byte_bpe import decode_documents, encode_documents
+from marketstar.llm.license_scan import scan_licenses
 from marketstar.llm.near_duplicates import near_duplicate_groups
 from marketstar.llm.personal_data import KINDS, find_personal_data
 from marketstar.llm.quality_rules import judge_quality
@@ -112,3 +113,10 @@ def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and runs removed from every document, and a digest of what stays."""
     cut = remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def find_document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence families stated in every document, with the lines that state them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    families = F.array_sort(F.array_distinct(F.transform("licenses", lambda n: n["family"])))
+    return scan_licenses(docs).select("doc_id", F.concat_ws(",", families).alias("families"), "licenses")
