@@ -6,10 +6,10 @@ windows are sorted by hashes, and only where that can matter:
 
 1. Each window is filed under an anchor: the ``GRAM`` bytes inside it with the
    smallest hash.  Equal windows have equal anchors at equal places.  Successive
-   windows mostly share theirs, which leaves about one row for 75 bytes.
+   windows mostly share theirs, which leaves about one row for 50 bytes.
 2. Rows are brought together by anchor.  If an anchor occurs once, none of its
-   windows repeats.  If all the bytes its windows can cover occur again, all of
-   them repeat.
+   windows repeats.  If the whole stretch that its windows cover occurs again,
+   all of them repeat.
 3. What is left are the edges of repeated passages.  Only there every window is
    hashed by itself and looked up among its equals.
 
@@ -30,7 +30,7 @@ from marketstar.llm.shingles import mix, powers
 from marketstar.session import checkpoint_dir
 
 LENGTH = 200
-GRAM = 50
+GRAM = 100
 _U = np.uint64
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
 _NEAR = LENGTH - GRAM
@@ -60,7 +60,7 @@ def anchors_of(hashes: np.ndarray, window: int) -> np.ndarray:
 
 
 def _runs(text: str | None) -> tuple[np.ndarray, ...] | None:
-    """First and last window of each anchor, hash of the anchor, hash of all bytes its windows can cover."""
+    """First and last window of each anchor, hash of the anchor, hash of all bytes its windows cover."""
     data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
     if len(data) < LENGTH:
         return None
@@ -70,8 +70,8 @@ def _runs(text: str | None) -> tuple[np.ndarray, ...] | None:
     first = np.flatnonzero(np.diff(anchors, prepend=-1))
     last = np.append(first[1:], len(anchors)) - 1
     anchor = anchors[first]
-    start, end = np.maximum(anchor - _NEAR, 0), np.minimum(anchor + LENGTH, len(data))
-    around = mix(hashes.of(start, end) + (anchor - start).astype(np.uint64) * _U(1000003) + (end - start).astype(np.uint64))
+    lengths = (anchor - first).astype(np.uint64) * _U(1000003) + (last - first).astype(np.uint64)
+    around = mix(hashes.of(first, last + LENGTH) + lengths)
     return first, last, grams[anchor].astype(np.int64), around.astype(np.int64)
 
 
@@ -89,23 +89,23 @@ def _anchor_rows(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(read, "key long, first int, last int, anchor long, around long")
 
 
-def _edge_windows(texts: DataFrame) -> DataFrame:
-    """key, start and hash of every window in the ``edges`` of each text."""
+def _edge_windows(edged: DataFrame, text: str) -> DataFrame:
+    """key, start and hash of every window in the ``__edges`` of each text."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, text, edges in zip(batch["key"], batch["text"], batch["edges"]):
-                hashes = _Hashes(np.frombuffer(text.encode("utf-8", "replace"), np.uint8))
+            for key, value, edges in zip(batch["__key"], batch[text], batch["__edges"]):
+                hashes = _Hashes(np.frombuffer(value.encode("utf-8", "replace"), np.uint8))
                 starts = np.concatenate([np.arange(e["first"], e["last"] + 1) for e in edges])
                 yield pd.DataFrame({"key": key, "first": starts, "window": hashes.of(starts, starts + LENGTH).astype(np.int64)})
 
-    return texts.select("key", "text", "edges").mapInPandas(read, "key long, first int, window long")
+    return edged.mapInPandas(read, "key long, first int, window long")
 
 
-def repeated_windows(texts: DataFrame) -> DataFrame:
-    """``key`` and ``runs``: first and last start of the windows that occur elsewhere too."""
+def repeated_windows(keyed: DataFrame, text: str) -> DataFrame:
+    """``__key`` and ``__runs``: first and last start of the windows that occur elsewhere too."""
     by_anchor, by_all = Window.partitionBy("anchor"), Window.partitionBy("anchor", "around")
-    rows = _anchor_rows(texts)
+    rows = _anchor_rows(keyed.select(F.col("__key").alias("key"), F.col(text).alias("text")))
     counted = rows.select(
         "*",
         F.count(F.lit(1)).over(by_all).alias("same"),
@@ -115,11 +115,13 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     edge = (F.col("least") == 1) & (F.col("turn") == 1)
     found = counted.where("near > 1").select("key", "first", "last", (F.col("same") > 1).alias("whole"), edge.alias("edge"))
     found = found.where("whole or edge").checkpoint()
-    edges = found.where("edge").groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("edges"))
-    windows = _edge_windows(texts.dropDuplicates(["key"]).join(edges, "key"))
+    runs = F.collect_list(F.struct("first", "last"))
+    edges = found.where("edge").groupBy(F.col("key").alias("__key")).agg(runs.alias("__edges"))
+    # All columns go along, so that this join and the last one read one shuffle of the texts.
+    windows = _edge_windows(keyed.join(edges, "__key"), text)
     again = windows.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("window"))).where("n > 1")
     covered = found.where("whole").select("key", "first", "last").union(again.select("key", "first", F.col("first").alias("last")))
-    return covered.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    return covered.groupBy(F.col("key").alias("__key")).agg(runs.alias("__runs"))
 
 
 def remove_repeated_passages(docs: DataFrame, text: str = "text", id_column: str = "doc_id") -> DataFrame:
@@ -128,8 +130,8 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", id_column: str
     Columns of these names in the input are replaced; the text column goes.
     """
     checkpoint_dir(docs.sparkSession)
-    keyed = docs.withColumn("__key", F.xxhash64(id_column, text))
-    texts = keyed.select(F.col("__key").alias("key"), F.col(text).alias("text"))
+    kept = [c for c in docs.columns if c not in (*_ADDED, text)]
+    keyed = docs.select(*kept, text, F.xxhash64(id_column, text).alias("__key"))
 
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for values, every in batches:
@@ -149,8 +151,6 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", id_column: str
 
     cut.__annotations__ = {"batches": Iterator[tuple[pd.Series, pd.Series]], "return": Iterator[pd.DataFrame]}
     removed = F.pandas_udf(cut, "n_bytes long, n_removed long, n_spans long, kept_text binary")
-    runs = repeated_windows(texts).withColumnRenamed("key", "__key").withColumnRenamed("runs", "__runs")
-    kept = [c for c in docs.columns if c not in (*_ADDED, text)]
-    return keyed.join(runs, "__key", "left").select(*kept, removed(F.col(text), F.col("__runs")).alias("__cut")).select(
-        *kept, *[F.col(f"__cut.{c}").alias(c) for c in _ADDED]
-    )
+    return keyed.join(repeated_windows(keyed, text), "__key", "left").select(
+        *kept, removed(F.col(text), F.col("__runs")).alias("__cut")
+    ).select(*kept, *[F.col(f"__cut.{c}").alias(c) for c in _ADDED])
