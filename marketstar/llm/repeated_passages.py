@@ -106,14 +106,16 @@ def repeated_windows(keyed: DataFrame, text: str) -> DataFrame:
     """``__key`` and ``__runs``: first and last start of the windows that occur elsewhere too."""
     by_anchor, by_all = Window.partitionBy("anchor"), Window.partitionBy("anchor", "around")
     rows = _anchor_rows(keyed.select(F.col("__key").alias("key"), F.col(text).alias("text")))
-    counted = rows.select(
+    # Counted by anchor first: rows then stay where they are, and unique anchors are gone early.
+    shared = rows.select("*", F.count(F.lit(1)).over(by_anchor).alias("near")).where("near > 1")
+    counted = shared.select(
         "*",
         F.count(F.lit(1)).over(by_all).alias("same"),
         F.row_number().over(by_all.orderBy("key", "first")).alias("turn"),
-    ).select("*", F.count(F.lit(1)).over(by_anchor).alias("near"), F.min("same").over(by_anchor).alias("least"))
+    ).select("*", F.min("same").over(by_anchor).alias("least"))
     # One of several equal surroundings stands for all of them where others differ from it.
     edge = (F.col("least") == 1) & (F.col("turn") == 1)
-    found = counted.where("near > 1").select("key", "first", "last", (F.col("same") > 1).alias("whole"), edge.alias("edge"))
+    found = counted.select("key", "first", "last", (F.col("same") > 1).alias("whole"), edge.alias("edge"))
     found = found.where("whole or edge").checkpoint()
     runs = F.collect_list(F.struct("first", "last"))
     edges = found.where("edge").groupBy(F.col("key").alias("__key")).agg(runs.alias("__edges"))
