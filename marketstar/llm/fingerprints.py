@@ -28,7 +28,8 @@ _LOW = _U(0xFFFFFFFF)
 
 def gram_hashes(points: np.ndarray, gram: int = GRAM) -> np.ndarray:
     """32-bit hashes of all runs of code points, by Horner's rule over the whole text at once."""
-    gram, count = min(gram, len(points)), max(len(points) - gram + 1, 0)
+    gram = min(gram, len(points))
+    count = len(points) - gram + 1 if gram else 0
     codes, total = points.astype(np.uint64), np.zeros(count, np.uint64)
     for k in range(gram):
         total = total * _U(0x9E3779B97F4A7C15) + codes[k : k + count] + _U(1)

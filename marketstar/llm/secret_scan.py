@@ -66,8 +66,8 @@ def _labelled_samples(docs: DataFrame, text: str) -> DataFrame:
     stretch = docs.where(F.length(text) > 0).select(F.substring(F.col(text), place, F.lit(300)).alias("stretch"))
     drawn = stretch.groupBy(F.pmod(F.xxhash64("stretch"), F.lit(SAMPLE_STRETCHES))).agg(F.min("stretch").alias("stretch"))
     words = F.regexp_extract_all("stretch", F.lit(r"\b([A-Za-z]{2,19})\b"), F.lit(1))
-    word = drawn.select(words.alias("words")).select(F.posexplode("words").alias("i", "word"), F.get("words", F.col("i") + 1).alias("after"))
-    digest = F.unhex(F.sha2("word", 256))
+    word = drawn.select(words.alias("words")).select("words", F.posexplode("words").alias("i", "word"), F.get("words", F.col("i") + 1).alias("after"))
+    digest = F.unhex(F.sha2(F.concat_ws(" ", F.array_join("words", " "), "i"), 256))
     named = F.array("word", F.concat_ws("_", "word", "after"), F.concat_ws("-", "word", "after"), F.concat_ws("/", "word", "after"), F.concat("word", F.initcap("after")))
     return word.select(F.explode(F.filter(named, lambda n: n.isNotNull())).alias("string"), F.lit(0).alias("random")).union(
         word.select(F.explode(F.array(F.lower(F.hex(digest)), F.base64(digest))), F.lit(1))
