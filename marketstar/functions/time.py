@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 # ISO-8601 purchase time: date, space or T, time, optional fraction, optional zone.
 ISO_PURCHASE_TIME = (
-    r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 MICROS_PER_SECOND = 1_000_000

@@ -81,8 +81,9 @@ def warehouse(spark: SparkSession, raw_dir: str) -> wh_plan.Warehouse:
 def load_star_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Run the full load (screen, build, write, publish) and return the published fact."""
     root = output_root(spark, "warehouse", raw_dir)
-    wh = wh_plan.load_star_warehouse(spark, raw_dir, root)
-    _OPENED[(spark.sparkContext.applicationId, root, wh_plan.source_fingerprint(spark, raw_dir))] = wh
+    fingerprint = wh_plan.source_fingerprint(spark, raw_dir)  # of what is read, should extracts change meanwhile
+    wh = wh_plan.load_star_warehouse(spark, raw_dir, root, fingerprint)
+    _OPENED[(spark.sparkContext.applicationId, root, fingerprint)] = wh
     return wh.fact
 
 
@@ -170,7 +171,7 @@ def write_date_clustered_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def refresh_warehouse_atomic(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Strict refresh: publish only if no raw row breaks a rule; one summary row."""
-    root = output_root(spark, "strict_warehouse", raw_dir)
+    root = output_root(spark, "warehouse", raw_dir)
     return refresh.refresh_summary(spark, refresh.refresh_warehouse_atomic(spark, raw_dir, root))
 
 

@@ -58,7 +58,7 @@ def customer_segments(
 def customers_without_purchases(wh: Warehouse) -> DataFrame:
     """``customer_id``: buyer records with no fact row (including those whose lines were purged)."""
     return wh.dim_customers.select("customer_id").join(
-        wh.fact.select("customer_id"), "customer_id", "left_anti"
+        wh.fact.select("customer_id").distinct(), "customer_id", "left_anti"
     )
 
 

@@ -148,7 +148,7 @@ def read_fact_date_range(
 SALES_TABLE = "sales_wide"
 
 # Version of the stored layout; a published warehouse of another layout is not reused.
-LAYOUT_VERSION = "layout2"
+LAYOUT_VERSION = "layout3"
 
 
 def build_sales(wh: Warehouse) -> DataFrame:
@@ -230,7 +230,8 @@ def open_published(spark: SparkSession, root: str, fingerprint: str | None = Non
 
 def read_quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Quarantined raw rows of a published run: ``table_name, rule, record``."""
-    return spark.read.parquet(f"{wh.location}/quarantine").select("table_name", "rule", "record")
+    stored = spark.read.schema("table_name string, rule string, record string")  # there are no files if no row was bad
+    return stored.parquet(f"{wh.location}/quarantine").select("table_name", "rule", "record")
 
 
 def source_fingerprint(spark: SparkSession, raw_dir: str) -> str:
@@ -262,9 +263,9 @@ def publish_load(spark: SparkSession, plan: LoadPlan, root: str, source: str, fi
     return open_run(spark, run_path)
 
 
-def load_star_warehouse(spark: SparkSession, raw_dir: str, root: str) -> Warehouse:
+def load_star_warehouse(spark: SparkSession, raw_dir: str, root: str, fingerprint: str | None = None) -> Warehouse:
     """Load the raw extracts of ``raw_dir`` into a new published warehouse under ``root``."""
-    fingerprint = source_fingerprint(spark, raw_dir)
+    fingerprint = fingerprint or source_fingerprint(spark, raw_dir)
     plan = build_warehouse(screen_raw(read_raw_extracts(spark, raw_dir), persist=True))
     return publish_load(spark, plan, root, raw_dir, fingerprint)
 

@@ -53,9 +53,10 @@ def unique_table_name(prefix: str) -> str:
 def append_by_name(df: DataFrame, table: str) -> None:
     """Append ``df`` to a stored table, matching columns by name rather than position."""
     view = unique_table_name("append_source")
+    quoted = ".".join(f"`{part}`" for part in table.split("."))
     df.createOrReplaceTempView(view)
     try:
-        df.sparkSession.sql(f"INSERT INTO `{table}` BY NAME SELECT * FROM `{view}`")
+        df.sparkSession.sql(f"INSERT INTO {quoted} BY NAME SELECT * FROM `{view}`")
     finally:
         df.sparkSession.catalog.dropTempView(view)
 

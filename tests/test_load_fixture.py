@@ -8,6 +8,8 @@ from decimal import Decimal as D
 import pytest
 
 from marketstar import jobs
+from marketstar.plans.warehouse import open_published
+from marketstar.schema import RAW_SCHEMAS
 from tests.raw_fixture import LINES, write_raw
 
 
@@ -216,3 +218,70 @@ def test_no_lines_leaves_only_catalogue_and_customers(spark, tmp_path):
     assert len(rows(jobs.customers_without_purchases(spark, raw))) == 7
     assert rows(jobs.revenue_by_state(spark, raw)) == []
     assert rows(jobs.top_category(spark, raw)) == []
+
+
+STATE_OF = {"c1": "sp", "c2": "sp", "c3": "rj", "c4": "mg", "c5": "mg"}
+CATEGORY_OF = {"p1": "toys", "p2": "toys", "p3": "books", "p4": "garden", "p5": None, "p6": "Toys "}
+
+
+def _sums(key):
+    """Items and revenue of the expected fact rows by a key of (buyer, product, date)."""
+    out = {}
+    for _, _, buyer, _, product, day, price, _ in EXPECTED_FACT:
+        items, revenue = out.get(key(buyer, product, day), (0, D(0)))
+        out[key(buyer, product, day)] = (items + 1, revenue + price)
+    return out
+
+
+def test_grouped_analyses_follow_from_the_expected_fact(spark, raw_dir):
+    by_state = _sums(lambda buyer, product, day: STATE_OF[buyer])
+    assert dict(rows(jobs.items_by_state(spark, raw_dir))) == {k: n for k, (n, _) in by_state.items()}
+    ranked = sorted(by_state.items(), key=lambda x: -x[1][1])
+    assert [tuple(r)[:2] for r in jobs.top_states_by_revenue(spark, raw_dir).collect()] == [(k, v) for k, (_, v) in ranked]
+    by_category = _sums(lambda buyer, product, day: CATEGORY_OF[product])
+    cents = lambda value: value.quantize(D("0.01"), "ROUND_HALF_UP")
+    assert dict(map(tuple, jobs.items_by_category(spark, raw_dir).collect())) == {k: n for k, (n, _) in by_category.items()}
+    assert dict(map(tuple, jobs.revenue_by_category(spark, raw_dir).collect())) == {
+        k: cents(v) for k, (_, v) in by_category.items()
+    }
+    by_year = _sums(lambda buyer, product, day: day.year)
+    assert dict(rows(jobs.yearly_revenue(spark, raw_dir))) == {k: cents(v) for k, (_, v) in by_year.items()}
+
+
+def test_sales_summary_follows_from_the_expected_fact(spark, raw_dir):
+    expected = _sums(lambda buyer, product, day: (day.year, day.month, CATEGORY_OF[product]))
+    expected = {(*key, items, revenue) for key, (items, revenue) in expected.items()}
+    for job in (jobs.publish_sales_summary_view, jobs.sales_summary_by_revenue):
+        got = [(r.year, r.month, r[2], r[3], r[4]) for r in job(spark, raw_dir).collect()]
+        assert set(got) == expected and len(got) == len(expected)
+    assert [r[4] for r in got] == sorted((r[4] for r in got), reverse=True)
+
+
+def _clean_raw(spark, folder, with_lines=True):
+    """Extracts that break no rule; the single sale is left out on request."""
+    at = dt.datetime(2023, 1, 1)
+    tables = {
+        "buyer_accounts": [("c1", "u1", "Alpha", "SP", at)],
+        "order_headers": [("o1", "c1", "delivered", "2023-01-01 10:00:00", at)],
+        "order_lines": [("o1", 1, "p1", "s1", D("80.00"), D("1.00"), at)] if with_lines else [],
+        "product_catalog": [("p1", "toys", 10)],
+        "seller_accounts": [("s1", "Alpha", "SP")],
+    }
+    for name, values in tables.items():
+        spark.createDataFrame(values, RAW_SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_analyses_read_what_a_strict_refresh_published(spark, tmp_path):
+    folder = _clean_raw(spark, str(tmp_path))
+    assert [tuple(r) for r in jobs.refresh_warehouse_atomic(spark, folder).collect()] == [(True, 0, 1)]
+    root = jobs.output_root(spark, "warehouse", folder)
+    published = open_published(spark, root)
+    assert jobs.warehouse(spark, folder).location == published.location
+    assert jobs.quarantine_report(spark, folder).count() == 0
+
+
+def test_models_return_no_rows_without_sales(spark, tmp_path):
+    folder = _clean_raw(spark, str(tmp_path), with_lines=False)
+    assert jobs.customer_value_clusters(spark, folder).count() == 0
+    assert jobs.monthly_revenue_forecast(spark, folder).count() == 0

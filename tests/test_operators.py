@@ -36,6 +36,7 @@ PURCHASE_TEXTS = [
     ("", None),
     (" 2023-01-01 10:00:00", None),
     ("2023-01-01", None),
+    ("2021-07-13 10:34:53\n", None),
     (None, None),
 ]
 

@@ -68,11 +68,3 @@ def test_job_matches_reference_sql(spark, data_root, duck, sample, name):
     assert result.columns == expected_columns
     got = result.collect()
     assert _multiset(got) == _multiset(expected)
-
-
-@pytest.mark.parametrize("name", ["top_states_by_revenue", "sales_summary_by_revenue"])
-def test_ordered_results_keep_their_order(spark, data_root, duck, name):
-    folder = str(data_root / "sf0.001")
-    got = [tuple(_value(x) for x in r) for r in getattr(jobs, name)(spark, folder).collect()]
-    expected = [tuple(_value(x) for x in r) for r in _duck_for(duck, folder).execute(QUERIES[name]).fetchall()]
-    assert got == expected
