@@ -26,8 +26,11 @@ from marketstar.operators.merge import (
     BUYER_RECORD_SCHEMA,
     buyer_records,
     insert_new,
+    keep_each_landing,
+    place_versions,
     upsert_latest,
 )
+from marketstar.operators.accounting import account_for_lines
 from marketstar.operators.screening import screen_products, screen_raw
 from marketstar.operators import dimensions
 from marketstar.plans import refresh
@@ -35,7 +38,7 @@ from marketstar.plans import warehouse as wh_plan
 from marketstar.plans.analytics import customers, geography, models, products, sellers, trends
 from marketstar.schema import WAREHOUSE_SCHEMAS
 from marketstar.session import work_root
-from marketstar.sources.raw import read_raw, read_raw_extracts
+from marketstar.sources.raw import RawExtracts, read_raw, read_raw_extracts
 from marketstar.sources.sinks import (
     append_by_name,
     create_table,
@@ -44,6 +47,7 @@ from marketstar.sources.sinks import (
 )
 from marketstar.sources.keyed_table import KeyedTable
 from marketstar.sources.versions import commit_table, new_version_id, read_current
+from marketstar.streaming.buyers import buyer_table, start_buyer_upsert
 
 # ---------------------------------------------------------------- locations
 
@@ -87,6 +91,53 @@ def load_star_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
     return wh.fact
 
 
+def load_warehouse_from_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The full load from CSV extracts, ``<table>.csv`` with a header row; return the published fact."""
+    return wh_plan.load_star_warehouse(spark, raw_dir, output_root(spark, "warehouse", raw_dir), fmt="csv").fact
+
+
+def recreate_warehouse_schema(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Drop, create and fill the catalogue's star tables and summary view; list every column with its fill.
+
+    They live in a database of their own per raw folder.  Dropping removes
+    catalogue entries only, so each run creates its tables in a new folder.
+    """
+    loaded = warehouse(spark, raw_dir)
+    database = f"star_{source_key(raw_dir)}"
+    wh_plan.drop_warehouse(spark, database)
+    wh_plan.create_star_schema(spark, f"{output_root(spark, 'catalogue', raw_dir)}/{new_version_id()}", database)
+    wh_plan.insert_warehouse(loaded, database)
+    stored = wh_plan.Warehouse(
+        fact=spark.table(f"{database}.fact_order_items").select(*WAREHOUSE_SCHEMAS["fact_order_items"].names),
+        **{name: spark.table(f"{database}.{name}") for name in WAREHOUSE_SCHEMAS if name != "fact_order_items"},
+    )
+    report = quality.column_fill(trends.publish_sales_summary_view(stored), trends.SUMMARY_VIEW)
+    for name, df in stored.tables():
+        report = report.unionByName(quality.column_fill(df, name, wh_plan.required_columns(name)))
+    return report
+
+
+def account_for_order_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """``outcome, n, raw_price, fact_price``: what a load does with every raw order line.
+
+    The lines left out are stored with their outcome.
+    """
+    left_out = f"{output_root(spark, 'lines_left_out', raw_dir)}/{new_version_id()}"
+    return account_for_lines(read_raw_extracts(spark, raw_dir), left_out)
+
+
+def compare_warehouse_loads(
+    spark: SparkSession, raw_dir: str, before: str = "2024-01-01T00:00:00Z"
+) -> DataFrame:
+    """Changes per purchase month since a load of what had landed ``before`` an instant."""
+    raw = read_raw_extracts(spark, raw_dir)
+    early = lambda df: df.where(F.col("loaded_at") < F.lit(before).cast("timestamp"))
+    landed = {name: early(df) if "loaded_at" in df.columns else df for name, df in raw.items()}
+    rows = screen_raw(RawExtracts(**landed)).fact_rows()
+    earlier = wh_plan.delete_null_prices(wh_plan.adjust_low_prices(rows))
+    return trends.compare_facts(earlier, warehouse(spark, raw_dir).fact)
+
+
 def build_dim_geography(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Buyer places of the published place dimension (keys 1..n by state, city)."""
     wh = warehouse(spark, raw_dir)
@@ -281,27 +332,38 @@ def reload_dim_products(spark: SparkSession, raw_dir: str, runs: int = 2) -> Dat
     return read_current(spark, root)
 
 
-def _merge_buyers(spark: SparkSession, raw_dir: str, kind: str, latest: bool, runs: int = 2) -> DataFrame:
+def _merge_buyers(spark: SparkSession, raw_dir: str, kind: str, combine, runs: int = 2) -> DataFrame:
     """Merge buyer records ``runs`` times into a new, initially empty keyed table."""
     root = f"{output_root(spark, kind, raw_dir)}/{new_version_id()}"
     table = KeyedTable(spark, root, "customer_id", BUYER_RECORD_SCHEMA)
     records = buyer_records(read_raw(spark, raw_dir, "buyer_accounts"))
     for _ in range(runs):
-        if latest:
-            table.merge(records, upsert_latest)
-        else:
-            table.merge(records, lambda current, updates: current.unionByName(insert_new(current, updates)))
+        table.merge(records, combine)
     return table.read()
 
 
 def upsert_latest_buyers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Merge buyer records by customer_id, the latest landed version winning; rerun is a no-op."""
-    return _merge_buyers(spark, raw_dir, "buyers_latest", latest=True)
+    return _merge_buyers(spark, raw_dir, "buyers_latest", upsert_latest)
 
 
 def insert_or_ignore_buyers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Insert buyer records with a new customer_id, first landed version; existing keys are kept."""
-    return _merge_buyers(spark, raw_dir, "buyers_first", latest=False)
+    combine = lambda current, updates: current.unionByName(insert_new(current, updates))
+    return _merge_buyers(spark, raw_dir, "buyers_first", combine)
+
+
+def buyer_place_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every version of each buyer record with its period of validity, from a stored history."""
+    return place_versions(_merge_buyers(spark, raw_dir, "buyer_history", keep_each_landing))
+
+
+def stream_upsert_latest_buyers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The customer table after streaming all landed buyer records into it."""
+    root = f"{output_root(spark, 'buyers_streamed', raw_dir)}/{new_version_id()}"
+    landed = f"{raw_dir.rstrip('/')}/buyer_accounts*.parquet"  # a file stream takes a single file by pattern only
+    start_buyer_upsert(spark, landed, root).awaitTermination()
+    return buyer_table(spark, root).read()
 
 
 # ---------------------------------------------------------------- analyses
@@ -328,6 +390,7 @@ revenue_by_state_month = _analysis(geography.revenue_by_state_month)
 approx_distinct_buyers_by_state = _analysis(geography.approx_distinct_buyers_by_state)
 cross_state_sales = _analysis(geography.cross_state_sales)
 seller_revenue_by_state = _analysis(geography.seller_revenue_by_state)
+revenue_by_city = _analysis(geography.revenue_by_city)
 
 product_weight_class = _analysis(products.product_weight_class)
 revenue_by_category = _analysis(products.revenue_by_category)
@@ -368,6 +431,11 @@ customer_value_clusters = _analysis(models.customer_value_clusters)
 monthly_revenue_forecast = _analysis(models.monthly_revenue_forecast)
 
 
+def revenue_by_order_status(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Published revenue per purchase month and order status."""
+    return trends.revenue_by_order_status(warehouse(spark, raw_dir), read_raw(spark, raw_dir, "order_headers"))
+
+
 def months_above_mean_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     """``year, month, revenue``: months whose exact revenue beats the mean monthly revenue."""
     return trends.months_above_average(warehouse(spark, raw_dir), baseline="month")

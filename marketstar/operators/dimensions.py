@@ -9,14 +9,17 @@ from marketstar.operators.keys import assign_dense_keys
 from marketstar.operators.screening import ScreenedTable
 
 
-def build_dim_geography(buyers: ScreenedTable, sellers: ScreenedTable | None = None) -> DataFrame:
+def build_dim_geography(
+    buyers: ScreenedTable, sellers: ScreenedTable | None = None, path: str | None = None
+) -> DataFrame:
     """The place dimension: normalised (city, state) pairs with generated keys.
 
     Distinct places of accepted buyers are keyed 1..n in (state, city) order;
     places of accepted sellers that no buyer has are appended as n+1.., again
     in (state, city) order.  Both ranges are numbered in one pass ordered by
     (origin, state, city).  Strings compare by UTF-8 bytes, which is
-    code-point order.
+    code-point order.  ``path`` is where the sorted places are kept meanwhile
+    (see :func:`assign_dense_keys`).
     """
     buyer_places = buyers.accepted.select("city", "state").distinct()
     places = buyer_places.withColumn("__origin", F.lit(0))
@@ -28,7 +31,7 @@ def build_dim_geography(buyers: ScreenedTable, sellers: ScreenedTable | None = N
             .withColumn("__origin", F.lit(1))
         )
         places = places.unionByName(seller_places)
-    return assign_dense_keys(places, ["__origin", "state", "city"], "geography_id").select(
+    return assign_dense_keys(places, ["__origin", "state", "city"], "geography_id", path=path).select(
         "geography_id", "city", "state"
     )
 

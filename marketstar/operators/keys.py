@@ -3,16 +3,12 @@
 ``row_number().over(Window.orderBy(...))`` would move every row into one
 partition.  Instead the rows are range-partitioned on the sort key (Spark
 samples the key to pick balanced boundaries, so a hot date or seller is
-spread over many tasks), sorted within each partition, and checkpointed to
-the shared checkpoint folder, so that partition contents and row order are
-fixed even if a task is retried or an executor is lost.  Each partition then
-counts its rows; a running total over those counts - one row per partition,
-a table whose size is bounded by the partition count and is therefore safe
-to broadcast - gives every partition its starting offset.
-
-The two steps are separate so that one sorted checkpoint can serve several
-outputs: the load numbers the clean fact rows of a checkpoint that also
-holds the quarantined lines.
+spread over many tasks) and sorted within each partition.  Each row's
+partition number and position are stored with it, so they stay fixed even if
+a task is retried or an executor is lost.  A running total over the rows per
+partition - one row per partition, a table whose size is bounded by the
+partition count and is therefore safe to broadcast - gives every partition
+its starting offset.
 """
 
 from __future__ import annotations
@@ -35,48 +31,38 @@ def _as_columns(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def sort_and_fix(
-    df: DataFrame, order_by: Sequence[Column | str], num_partitions: int | None = None
-) -> DataFrame:
-    """Range-partition and sort ``df`` by ``order_by`` (ascending, NULLs first), then checkpoint it."""
-    keys = _as_columns(order_by)
-    checkpoint_dir(df.sparkSession)
-    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
-    return ranged.sortWithinPartitions(*keys).checkpoint(eager=True)
-
-
-def number_fixed(fixed: DataFrame, name: str, start: int = 1) -> DataFrame:
-    """Number the rows of a :func:`sort_and_fix` result (optionally filtered) start, start+1, ...
-
-    ``fixed`` may be a row filter or projection of the checkpoint: positions
-    are taken after the filter, so only the remaining rows are numbered.
-    """
-    positioned = fixed.withColumn(_PID, F.spark_partition_id()).withColumn(
-        _POS, F.monotonically_increasing_id() - F.col(_PID).cast("long") * F.lit(_PARTITION_SHIFT)
-    )
-    earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        positioned.groupBy(_PID)
-        .agg(F.count(F.lit(1)).alias("__rows"))
-        .select(_PID, F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias(_OFFSET))
-    )
-    numbered = positioned.join(F.broadcast(offsets), _PID).withColumn(
-        name, (F.lit(start) + F.col(_OFFSET) + F.col(_POS)).cast("long")
-    )
-    return numbered.select(name, *[c for c in fixed.columns if c != name])
-
-
 def assign_dense_keys(
     df: DataFrame,
     order_by: Sequence[Column | str],
     name: str,
     start: int = 1,
     num_partitions: int | None = None,
+    path: str | None = None,
 ) -> DataFrame:
     """Add ``name`` = start, start+1, ... following ``order_by`` (ascending, NULLs first).
 
     Rows that tie on every ``order_by`` column get consecutive keys in an
-    unspecified order, so ties should be exact repeats.  The output keeps the
-    range partitioning, so a writer downstream gets files sorted by key.
+    unspecified order, so ties should be exact repeats.  The sorted rows are
+    stored as Parquet at ``path``, which the caller removes when done, or
+    without one as a checkpoint.
     """
-    return number_fixed(sort_and_fix(df, order_by, num_partitions), name, start)
+    keys = _as_columns(order_by)
+    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
+    placed = ranged.sortWithinPartitions(*keys).withColumn(_PID, F.spark_partition_id())
+    placed = placed.withColumn(_POS, F.monotonically_increasing_id() - F.col(_PID).cast("long") * F.lit(_PARTITION_SHIFT))
+    if path is None:
+        checkpoint_dir(df.sparkSession)
+        stored = placed.checkpoint()
+    else:
+        placed.write.parquet(path)
+        stored = df.sparkSession.read.schema(placed.schema).parquet(path)
+    earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        stored.groupBy(_PID)
+        .agg(F.count(F.lit(1)).alias("__rows"))
+        .select(_PID, F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias(_OFFSET))
+    )
+    numbered = stored.join(F.broadcast(offsets), _PID).withColumn(
+        name, (F.lit(start) + F.col(_OFFSET) + F.col(_POS)).cast("long")
+    )
+    return numbered.select(name, *[c for c in df.columns if c != name])

@@ -14,7 +14,7 @@ same batch twice yields the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketstar.functions.text import is_missing_text, normalise_place
@@ -78,3 +78,31 @@ def insert_new(target: DataFrame, updates: DataFrame) -> DataFrame:
     """Rows of ``updates`` whose customer_id is not in ``target`` (first landed per key)."""
     first = first_per_customer(updates.select(*BUYER_RECORD_COLUMNS))
     return first.join(target.select("customer_id"), "customer_id", "left_anti")
+
+
+def keep_each_landing(target: DataFrame, updates: DataFrame) -> DataFrame:
+    """One record per customer_id and ``loaded_at`` (ties to the smallest values)."""
+    combined = target.select(*BUYER_RECORD_COLUMNS).unionByName(updates.select(*BUYER_RECORD_COLUMNS))
+    smallest = F.min(F.struct("customer_unique_id", "city", "state")).alias("w")
+    return combined.groupBy("customer_id", "loaded_at").agg(smallest).select("customer_id", "w.*", "loaded_at")
+
+
+def place_versions(records: DataFrame) -> DataFrame:
+    """The periods in which each customer_id kept the same person and place.
+
+    ``records`` holds one row per customer_id and ``loaded_at``.  A record
+    with the values of the one before it opens no version.  ``valid_to`` is
+    NULL for the last version.
+    """
+    by_time = Window.partitionBy("customer_id").orderBy("loaded_at")
+    values = F.struct("customer_unique_id", "city", "state")
+    opening = records.withColumn("__before", F.lag(values).over(by_time)).where(~values.eqNullSafe(F.col("__before")))
+    return opening.select(
+        "customer_id",
+        F.row_number().over(by_time).cast("long").alias("version"),
+        "customer_unique_id",
+        "city",
+        "state",
+        F.col("loaded_at").alias("valid_from"),
+        F.lead("loaded_at").over(by_time).alias("valid_to"),
+    )

@@ -9,6 +9,7 @@ would reject.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -279,3 +280,22 @@ def check_warehouse_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
             )
         )
     return _union(frames)
+
+
+def column_fill(df: DataFrame, table: str, required: Iterable[str] = ()) -> DataFrame:
+    """``table_name, column_name, position, data_type, required, n, missing`` for each column of a table."""
+    counts = df.agg(F.count(F.lit(1)).alias("n"), *[F.count(F.col(f.name)).alias(f"c{i}") for i, f in enumerate(df.schema, 1)])
+    needed = set(required)
+    rows = [
+        F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(f.name).alias("column_name"),
+            F.lit(i).alias("position"),
+            F.lit(f.dataType.simpleString().upper()).alias("data_type"),
+            F.lit(f.name in needed).alias("required"),
+            F.col("n"),
+            (F.col("n") - F.col(f"c{i}")).alias("missing"),
+        )
+        for i, f in enumerate(df.schema, 1)
+    ]
+    return counts.select(F.inline(F.array(*rows)))

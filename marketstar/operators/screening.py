@@ -316,12 +316,12 @@ class Screening:
         for table in self.tables():
             table.groups.unpersist()
             table.flagged.unpersist()
-        self.lines.flagged.unpersist()
 
-    def fact_rows(self, lines: ScreenedLines | None = None) -> DataFrame:
-        """Kept, unquarantined lines in fact shape (before keys and price changes)."""
+    def fact_rows(self, lines: ScreenedLines | None = None, *extra: Column) -> DataFrame:
+        """Kept, unquarantined lines in fact shape (before keys and price changes), after ``extra`` columns."""
         lines = self.lines if lines is None else lines
         return lines.clean.select(
+            *extra,
             "order_id",
             "customer_id",
             "seller_id",
@@ -338,6 +338,7 @@ def screen_raw(raw: RawExtracts, persist: bool = False) -> Screening:
     With ``persist``, the per-id groups of the four keyed tables (read by the
     dimensions, the line screening and the quarantine) are kept in memory and
     on local disk while a load runs; call :meth:`Screening.release` after.
+    Order lines, by far the largest table, are never cached.
     Lost cached blocks are recomputed from lineage.
     """
     tables = [
@@ -350,8 +351,6 @@ def screen_raw(raw: RawExtracts, persist: bool = False) -> Screening:
         tables = [_persisted(t) for t in tables]
     buyers, orders, products, sellers = tables
     lines = screen_lines(raw.order_lines, orders, buyers, products, sellers)
-    if persist:
-        lines = ScreenedLines(lines.flagged.persist(StorageLevel.MEMORY_AND_DISK))
     return Screening(buyers, orders, products, sellers, lines)
 
 

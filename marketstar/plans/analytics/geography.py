@@ -7,8 +7,13 @@ low-price uplift, without freight.
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from marketstar.functions.money import AMOUNT, mean_half_up, ratio_half_up
 from marketstar.plans.analytics.enrich import (
@@ -127,3 +132,29 @@ def seller_revenue_by_state(wh: Warehouse) -> DataFrame:
         F.sum("items").cast("long").alias("items"),
         F.sum("revenue").cast(AMOUNT).alias("revenue"),
     )
+
+
+# The characters with the Unicode property White_Space.
+_WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+
+
+@F.pandas_udf(StringType())
+def one_spelling(place: pd.Series) -> pd.Series:
+    """Lower case, composed accents, and single spaces between words only."""
+    return place.map(lambda text: _WHITE_SPACE.sub(" ", unicodedata.normalize("NFC", text.lower())).strip(" "))
+
+
+def revenue_by_city(wh: Warehouse) -> DataFrame:
+    """``city, state, spellings, items, revenue``, with the spellings of one city counted together.
+
+    Sales are summed per place first, so only places pass through Python.
+    """
+    per_customer = wh.fact.groupBy("customer_id").agg(items().alias("n"), revenue().alias("s"))
+    places = wh.dim_customers.select("customer_id", "geography_id")
+    per_place = per_customer.join(places, "customer_id").groupBy("geography_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+    folded = per_place.join(wh.dim_geography, "geography_id").select(
+        one_spelling("city").alias("city"), one_spelling("state").alias("state"), "n", "s"
+    )
+    return folded.groupBy("city", "state").agg(
+        F.count(F.lit(1)).alias("spellings"), F.sum("n").alias("items"), F.sum("s").cast(AMOUNT).alias("revenue")
+    )

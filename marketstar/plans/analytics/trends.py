@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketstar.functions.money import AMOUNT, mean_half_up, round_cents
+from marketstar.functions.time import parse_purchase_instant
 from marketstar.plans.analytics.enrich import fact_totals, items, revenue, with_month, with_product
 from marketstar.plans.warehouse import Warehouse
+from marketstar.schema import FACT_COLUMNS
 
 SUMMARY_VIEW = "vw_sales_summary"
 
@@ -123,3 +125,40 @@ def sales_summary_by_revenue(wh: Warehouse, name: str = SUMMARY_VIEW) -> DataFra
     return view.orderBy(
         F.desc("total_revenue"), F.asc("year"), F.asc("month"), F.asc_nulls_first("category")
     )
+
+
+def latest_order_status(orders: DataFrame) -> DataFrame:
+    """``order_id, order_status`` of each order's latest usable header (ties to the smallest text)."""
+    usable = orders.where(F.col("customer_id").isNotNull() & parse_purchase_instant("order_purchase_timestamp").isNotNull())
+    latest = F.min(F.struct(-F.unix_micros("loaded_at"), "order_status"))
+    return usable.groupBy("order_id").agg(latest["order_status"].alias("order_status"))
+
+
+def revenue_by_order_status(wh: Warehouse, orders: DataFrame) -> DataFrame:
+    """``year, month, order_status, orders, items, revenue``: a load counts cancelled orders as sales too."""
+    per_order = with_month(wh).groupBy("order_id", "year", "month").agg(items().alias("n"), revenue().alias("s"))
+    return per_order.join(latest_order_status(orders), "order_id").groupBy("year", "month", "order_status").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("n").alias("items"), F.sum("s").cast("decimal(38,4)").alias("revenue")
+    )
+
+
+def compare_facts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Items and revenue per purchase month in two facts, with the rows ``added`` and ``removed``.
+
+    Rows are compared on all columns but the key, which a new load may number
+    anew; repeats count.
+    """
+    columns = [c for c in FACT_COLUMNS if c != "order_item_id"]
+    both = before.select(*columns, F.lit(1).alias("b"), F.lit(0).alias("a")).unionByName(
+        after.select(*columns, F.lit(0).alias("b"), F.lit(1).alias("a"))
+    )
+    rows = both.groupBy(*columns).agg(F.sum("b").alias("b"), F.sum("a").alias("a"))
+    total = lambda n: F.coalesce(F.sum(F.col("price") * F.col(n).cast("decimal(19,0)")), F.lit(0)).cast("decimal(38,4)")
+    return rows.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
+        F.sum("b").alias("items_before"),
+        F.sum("a").alias("items_after"),
+        F.sum(F.greatest(F.col("a") - F.col("b"), F.lit(0))).alias("added"),
+        F.sum(F.greatest(F.col("b") - F.col("a"), F.lit(0))).alias("removed"),
+        total("b").alias("revenue_before"),
+        total("a").alias("revenue_after"),
+    )

@@ -31,9 +31,10 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from marketstar.operators import dimensions as dims
 from marketstar.operators.fact import adjust_low_prices, delete_null_prices
-from marketstar.operators.keys import number_fixed, sort_and_fix
-from marketstar.operators.screening import LINE_SEQUENCE, Screening, ScreenedLines, screen_raw
+from marketstar.operators.keys import assign_dense_keys
+from marketstar.operators.screening import LINE_SEQUENCE, RULES, Screening, ScreenedLines, screen_raw
 from marketstar.schema import FACT_COLUMNS, FACT_KEY_ORDER, FACT_PARTITION_COLUMNS, WAREHOUSE_SCHEMAS
+from marketstar.session import ScratchFolder
 from marketstar.sources.raw import RAW_SCHEMAS, RawExtracts, raw_path, read_raw_extracts
 from marketstar.sources.versions import latest_version, mark_committed, new_version_id, version_path
 
@@ -66,28 +67,36 @@ class LoadPlan:
     warehouse: Warehouse
     screening: Screening
     lines: ScreenedLines
+    scratch: ScratchFolder
 
     def quarantine(self) -> DataFrame:
         return self.screening.quarantined(self.lines)
 
     def release(self) -> None:
+        """Drop cached frames and remove the stored lines; the plan can't be read afterwards."""
         self.screening.release()
+        self.scratch.remove()
+
+
+LINE_NUMBER = "__line_number"
 
 
 def build_warehouse(screening: Screening) -> LoadPlan:
     """Build the six tables from screened raw tables.
 
-    The kept order lines are range-partitioned and sorted by the fact key and
-    checkpointed once; the clean ones are numbered into the fact and the
-    quarantined ones are read from the same checkpoint, so the line joins
-    run once.  Place keys are assigned in one pass as well.  Everything else
+    The kept order lines are joined, sorted and stored once, as Parquet in a
+    scratch folder that :meth:`LoadPlan.release` removes.  Clean lines sort
+    before quarantined ones, so the numbers given to all of them are 1..n for
+    the fact; the quarantine is read from the same copy.  Everything else
     stays lazy until written.
     """
+    scratch = ScratchFolder(screening.lines.flagged.sparkSession)
     kept = screening.lines.flagged.drop("purchase_instant")  # used only by lateness rules
-    lines = ScreenedLines(sort_and_fix(kept, [*FACT_KEY_ORDER, LINE_SEQUENCE]))
-    keyed = number_fixed(screening.fact_rows(lines), "order_item_id").select(*FACT_COLUMNS)
+    order = [F.size(RULES) > 0, *FACT_KEY_ORDER, LINE_SEQUENCE]
+    lines = ScreenedLines(assign_dense_keys(kept, order, LINE_NUMBER, path=f"{scratch.path}/lines"))
+    keyed = screening.fact_rows(lines, F.col(LINE_NUMBER).alias("order_item_id")).select(*FACT_COLUMNS)
     fact = delete_null_prices(adjust_low_prices(keyed))
-    geography = dims.build_dim_geography(screening.buyers, screening.sellers)
+    geography = dims.build_dim_geography(screening.buyers, screening.sellers, f"{scratch.path}/places")
     warehouse = Warehouse(
         dim_geography=geography,
         dim_customers=dims.build_dim_customers(screening.buyers, geography),
@@ -96,7 +105,7 @@ def build_warehouse(screening: Screening) -> LoadPlan:
         dim_dates=dims.build_dim_dates(screening.orders),
         fact=fact,
     )
-    return LoadPlan(warehouse, screening, lines)
+    return LoadPlan(warehouse, screening, lines, scratch)
 
 
 def write_fact(fact: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -196,8 +205,10 @@ def write_run(plan: LoadPlan, run_path: str) -> None:
             write_fact(df, f"{run_path}/{name}")
         else:
             df.write.mode("errorifexists").parquet(f"{run_path}/{name}")
-    # Built from the tables just written, so it matches them exactly.
-    write_fact(build_sales(open_run(plan.warehouse.fact.sparkSession, run_path)), f"{run_path}/{SALES_TABLE}")
+    # Built from the tables just written, so it matches them exactly.  Keys follow the
+    # purchase date, so that each task of the range partitioning writes few months.
+    sales = build_sales(open_run(wh.fact.sparkSession, run_path))
+    write_fact(sales.repartitionByRange("order_item_id"), f"{run_path}/{SALES_TABLE}")
     (
         plan.quarantine()
         .write.mode("errorifexists")
@@ -234,7 +245,7 @@ def read_quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return stored.parquet(f"{wh.location}/quarantine").select("table_name", "rule", "record")
 
 
-def source_fingerprint(spark: SparkSession, raw_dir: str) -> str:
+def source_fingerprint(spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> str:
     """Order-free digest of the raw extracts' file paths, sizes and modification times.
 
     Lists files through the ``binaryFile`` source without reading their
@@ -242,7 +253,7 @@ def source_fingerprint(spark: SparkSession, raw_dir: str) -> str:
     It ends with the stored layout's version, so a warehouse published by a
     load that stored its tables differently is rebuilt rather than reused.
     """
-    paths = [raw_path(raw_dir, t) for t in RAW_SCHEMAS]
+    paths = [raw_path(raw_dir, t, fmt) for t in RAW_SCHEMAS]
     files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
     row = files.agg(
         F.count(F.lit(1)).alias("n"),
@@ -263,10 +274,12 @@ def publish_load(spark: SparkSession, plan: LoadPlan, root: str, source: str, fi
     return open_run(spark, run_path)
 
 
-def load_star_warehouse(spark: SparkSession, raw_dir: str, root: str, fingerprint: str | None = None) -> Warehouse:
+def load_star_warehouse(
+    spark: SparkSession, raw_dir: str, root: str, fingerprint: str | None = None, fmt: str = "parquet"
+) -> Warehouse:
     """Load the raw extracts of ``raw_dir`` into a new published warehouse under ``root``."""
-    fingerprint = fingerprint or source_fingerprint(spark, raw_dir)
-    plan = build_warehouse(screen_raw(read_raw_extracts(spark, raw_dir), persist=True))
+    fingerprint = fingerprint or source_fingerprint(spark, raw_dir, fmt)
+    plan = build_warehouse(screen_raw(read_raw_extracts(spark, raw_dir, fmt), persist=True))
     return publish_load(spark, plan, root, raw_dir, fingerprint)
 
 
@@ -307,6 +320,26 @@ def drop_warehouse(spark: SparkSession, database: str = "default", views: tuple[
     drop_tables(spark, [f"`{database}`.`{n}`" for n in order], list(views))
 
 
+def required_columns(table: str) -> set[str]:
+    """Columns of a star table that a load never leaves NULL."""
+    columns = [f.name for f in WAREHOUSE_SCHEMAS[table]]
+    always = {"city", "state", "customer_unique_id", "geography_id"}
+    if table == "fact_order_items":
+        always = {"order_id", "customer_id", "seller_id", "product_id", "order_date"}
+    return {columns[0], *always.intersection(columns)}
+
+
+def insert_warehouse(wh: Warehouse, database: str) -> None:
+    """Append a warehouse to the tables that :func:`create_star_schema` made in ``database``."""
+    from marketstar.sources.sinks import append_by_name
+
+    year_col, month_col = FACT_PARTITION_COLUMNS
+    for name, df in wh.tables():
+        if name == "fact_order_items":
+            df = df.withColumns({year_col: F.year("order_date"), month_col: F.month("order_date")})
+        append_by_name(df, f"{database}.{name}")
+
+
 def create_star_schema(spark: SparkSession, root: str, database: str = "default") -> list[str]:
     """Create the six star tables empty, typed as declared, at ``root``/<table>.
 

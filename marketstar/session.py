@@ -11,6 +11,7 @@ machine-local folder would lose data when an executor is lost.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -85,3 +86,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_root(spark: SparkSession) -> str:
     """Folder for this library's tables, inside the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/{PACKAGE_FOLDER}"
+
+
+class ScratchFolder:
+    """A new folder in the shared work folder for one run's intermediate tables."""
+
+    def __init__(self, spark: SparkSession):
+        self._context = spark.sparkContext
+        self.path = f"{work_root(spark)}/scratch/{uuid.uuid4().hex}"
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written into it."""
+        folder = self._context._jvm.org.apache.hadoop.fs.Path(self.path)
+        folder.getFileSystem(self._context._jsc.hadoopConfiguration()).delete(folder, True)

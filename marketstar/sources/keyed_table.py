@@ -9,41 +9,49 @@ those buckets to a new folder, and commits a manifest in which only they
 point to the new folder.  Readers follow the newest committed manifest, so
 they see either the whole merge or none of it, and the cost of a merge
 grows with the buckets it touches rather than with the table.
+
+The number of buckets follows the table's size and is stored in the manifest,
+so that merges into a large table run as many tasks.  When the table has
+outgrown its buckets twice over, the next merge rewrites it into more of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.sources.versions import latest_version, mark_committed, new_version_id, version_path
 
 BUCKET = "__bucket"
+ROWS_PER_BUCKET = 1_000_000
+MANIFEST_SCHEMA = "bucket int, path string, rows long, buckets int"
 
 
 class KeyedTable:
     """A table of ``schema`` keyed by ``key`` under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, key: str, schema: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, key: str, schema: str, rows_per_bucket: int = ROWS_PER_BUCKET):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.schema = schema
-        self.buckets = buckets
+        self.rows_per_bucket = rows_per_bucket
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+    def _bucket(self, buckets: int) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(buckets)).cast("int")
 
-    def manifest(self) -> dict[int, str]:
-        """Bucket number to folder, for the newest committed version (at most ``buckets`` rows)."""
+    def _entries(self) -> list[Row]:
+        """One manifest row per bucket of the newest committed version."""
         version = latest_version(self.spark, self.root)
         if version is None:
-            return {}
-        rows = self.spark.read.parquet(f"{version_path(self.root, version)}/manifest").collect()
-        return {r.bucket: r.path for r in rows}
+            return []
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{version_path(self.root, version)}/manifest").collect()
+
+    def manifest(self) -> dict[int, str]:
+        """Bucket number to folder."""
+        return {entry.bucket: entry.path for entry in self._entries()}
 
     def _read_buckets(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -59,25 +67,29 @@ class KeyedTable:
 
         ``combine`` must keep every key of the current rows it is given.
         """
-        keyed_updates = updates.withColumn(BUCKET, self._bucket())
-        touched = sorted(r[0] for r in keyed_updates.select(BUCKET).distinct().collect())
-        if not touched:
+        arriving = updates.count()
+        if not arriving:
             return
-        manifest = self.manifest()
-        current = self._read_buckets([manifest[b] for b in touched if b in manifest])
-        merged = combine(current, keyed_updates.drop(BUCKET)).withColumn(BUCKET, self._bucket())
+        entries = self._entries()
+        buckets = entries[0].buckets if entries else 0
+        rows = arriving + sum(entry.rows for entry in entries)
+        if rows > 2 * self.rows_per_bucket * buckets:
+            buckets = 1 << (-(-rows // self.rows_per_bucket) - 1).bit_length()
+            old, kept = entries, []
+        else:
+            touched = {r[0] for r in updates.select(self._bucket(buckets)).distinct().collect()}
+            old = [entry for entry in entries if entry.bucket in touched]
+            kept = [entry for entry in entries if entry.bucket not in touched]
+        current = self._read_buckets([entry.path for entry in old])
+        merged = combine(current, updates).withColumn(BUCKET, self._bucket(buckets))
         version = new_version_id()
         folder = f"{self.root}/data/{version}"
         # One writer per bucket: one file per touched bucket instead of one per task and bucket.
-        merged.repartition(BUCKET).write.partitionBy(BUCKET).parquet(folder)
-        try:
-            present = {r[0] for r in self.spark.read.parquet(folder).select(BUCKET).distinct().collect()}
-        except AnalysisException:
-            present = set()  # the merge left the touched buckets empty
-        new_manifest = {b: p for b, p in manifest.items() if b not in touched}
-        new_manifest.update({b: f"{folder}/{BUCKET}={b}" for b in touched if b in present})
-        rows = sorted(new_manifest.items())
-        self.spark.createDataFrame(rows, "bucket int, path string").repartition(1).write.parquet(
+        merged.repartition(buckets, BUCKET).write.partitionBy(BUCKET).parquet(folder)
+        written = self.spark.read.schema(f"{self.schema}, {BUCKET} int").parquet(folder).groupBy(BUCKET).count().collect()
+        entries = [tuple(entry) for entry in kept]
+        entries += [(bucket, f"{folder}/{BUCKET}={bucket}", count, buckets) for bucket, count in written]
+        self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.parquet(
             f"{version_path(self.root, version)}/manifest"
         )
         mark_committed(self.spark, self.root, version)

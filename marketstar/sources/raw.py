@@ -78,10 +78,14 @@ def raw_path(raw_dir: str, table: str, fmt: str = "parquet") -> str:
     return f"{raw_dir.rstrip('/')}/{table}.{fmt}"
 
 
+# What the CSV reader puts for an empty field without quotes; a noncharacter, so never in text.
+_UNQUOTED_EMPTY = "\uffff"
+
+
 def conform_text(df: DataFrame, schema: StructType, table: str) -> DataFrame:
     """Select ``schema``'s columns by name from an all-text table and cast them.
 
-    An empty field is NULL.  Casts are strict: text that is not a number,
+    An empty field is NULL, and "" is empty text.  Casts are strict: text that is not a number,
     decimal or timestamp of the declared type fails the job rather than
     turning into NULL.
     """
@@ -113,6 +117,8 @@ def read_raw(spark: SparkSession, raw_dir: str, table: str, fmt: str = "parquet"
             .option("inferSchema", False)
             .option("multiLine", True)
             .option("escape", '"')
+            .option("nullValue", _UNQUOTED_EMPTY)
+            .option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(raw_path(raw_dir, table, "csv"))

@@ -115,16 +115,17 @@ def test_csv_fields_keep_inner_spaces_read_empty_as_null_and_reject_bad_numbers(
 
     folder = tmp_path / "csv"
     (folder / "product_catalog.csv").mkdir(parents=True)
-    # Made-up catalogue rows: a padded category, an empty weight, a quoted empty category.
+    # Made-up catalogue rows: a padded category, an empty weight, no category, an empty one.
     (folder / "product_catalog.csv" / "part-0.csv").write_text(
         'product_id,product_weight_g,product_category_name\n'
         'p1,500," toys "\n'
         'p2,,books\n'
-        'p3,7,\n',
+        'p3,7,\n'
+        'p5,8,""\n',
         encoding="utf-8",
     )
     rows = {r.product_id: (r.product_category_name, r.product_weight_g) for r in read_raw(spark, str(folder), "product_catalog", "csv").collect()}
-    assert rows == {"p1": (" toys ", 500), "p2": ("books", None), "p3": (None, 7)}
+    assert rows == {"p1": (" toys ", 500), "p2": ("books", None), "p3": (None, 7), "p5": ("", 8)}
     (folder / "product_catalog.csv" / "part-1.csv").write_text(
         "product_id,product_weight_g,product_category_name\np4,heavy,garden\n", encoding="utf-8"
     )

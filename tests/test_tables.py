@@ -177,7 +177,7 @@ def test_keyed_table_rewrites_only_touched_buckets(spark, tmp_path):
     from marketstar.operators.merge import BUYER_RECORD_SCHEMA
     from marketstar.sources.keyed_table import KeyedTable
 
-    table = KeyedTable(spark, str(tmp_path / "buyers"), "customer_id", BUYER_RECORD_SCHEMA, buckets=8)
+    table = KeyedTable(spark, str(tmp_path / "buyers"), "customer_id", BUYER_RECORD_SCHEMA, rows_per_bucket=5)
     # Made-up buyer records spread over the buckets.
     first = [(f"k{i}", f"u{i}", "c", "s", T[0]) for i in range(40)]
     table.merge(spark.createDataFrame(first, BUYER_RECORD_SCHEMA), upsert_latest)
