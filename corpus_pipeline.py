@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketstar.llm import queries
 from marketstar.llm.byte_bpe import encode_documents
@@ -27,9 +28,18 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One row of each near-duplicate group, the one with the smallest id.
+
+    Rows are told apart by a key of their own, as ids may be NULL or repeat.
+    The key is stored with them, so that every later read sees the same one.
+    """
+    path = f"{work_root(spark)}/rows-{uuid.uuid4().hex}"
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicate_groups(rows, id_column="__row").select("__row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))["__row"].alias("__row")
+    kept = groups.join(rows.select("__row", "doc_id"), "__row").groupBy("component_id").agg(first)
+    return rows.join(kept, "__row", "left_semi").select(docs.columns)
 
 
 def mask_private_spans(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
