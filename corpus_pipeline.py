@@ -2,7 +2,8 @@
 
 ``STAGES`` lists the stages in order.  Each takes (spark, docs, folder) and
 returns what it keeps of ``docs``, with the columns of the documents table; the
-last one returns the token ids.  :func:`run` writes every stage as Parquet to
+last one returns the token ids, with each document's ``place`` in the mixed
+order.  Sort by it to read them in that order.  :func:`run` writes every stage as Parquet to
 the session's shared folder and reads it again for the next one, so that a lost
 executor costs no more than the stage at hand.
 """
@@ -53,8 +54,19 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, packed as little-endian 32-bit integers."""
-    return encode_documents(docs, queries.rank_path()).select("doc_id", "source", "lang", "n_tokens", "ids")
+    """Token ids of each document, packed as little-endian 32-bit integers, and its place.
+
+    ``docs`` is read from files written in order.  Reading does not keep that
+    order, so a row's place is taken from its file's numbers and its row in it.
+    """
+    number = lambda pattern: F.regexp_extract("_metadata.file_name", pattern, 1).cast("long")
+    place = F.struct(
+        number(r"^part-(\d+)").alias("part"),
+        number(r"-c(\d+)\.").alias("file"),
+        F.col("_metadata.row_index").alias("row"),
+    )
+    placed = docs.select("doc_id", "source", "lang", "text", place.alias("place"))
+    return encode_documents(placed, queries.rank_path()).select("doc_id", "source", "lang", "n_tokens", "ids", "place")
 
 
 STAGES = [

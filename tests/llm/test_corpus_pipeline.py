@@ -16,3 +16,17 @@ def test_near_duplicates_are_dropped_by_row_whatever_their_ids(spark, scratch):
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, scratch).collect()
     expected = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (3, texts[3]), (9, texts[4]), (5, None), (None, None)]
     assert Counter(map(tuple, kept)) == Counter(expected)
+
+
+def test_places_give_back_the_order_in_which_files_were_written(spark, scratch):
+    ends = [900, 905, 1500, 1501, 1900, 2000]
+    part = " + ".join(f"int(id >= {end})" for end in ends)
+    docs = spark.range(2000).selectExpr("id doc_id", "'a' source", "'en' lang", "repeat('word ', int(id % 7)) text", f"{part} part")
+    spread = docs.rdd.map(lambda row: (row.part, tuple(row)[:4])).partitionBy(len(ends), int).values()
+    written = spark.createDataFrame(spread, "doc_id long, source string, lang string, text string").sortWithinPartitions("doc_id")
+    written.write.option("maxRecordsPerFile", 400).parquet(f"{scratch}/mixed")
+    tokens = corpus_pipeline.tokenize(spark, spark.read.parquet(f"{scratch}/mixed"), scratch)
+    tokens.write.parquet(f"{scratch}/tokens")
+    again = spark.read.parquet(f"{scratch}/tokens")
+    assert [row.doc_id for row in again.select("doc_id").collect()] != list(range(2000))
+    assert [row.doc_id for row in again.orderBy("place").select("doc_id").collect()] == list(range(2000))
