@@ -4,12 +4,14 @@ The patterns find e-mail addresses, IPv4 addresses, payment cards and phone
 numbers written in full.  The tagger (bidirectional LSTM with CRF transitions)
 learns the same kinds with looser spellings, such as a phone number without
 its plus sign or an address with spaces around the at sign.  What it finds is
-checked for plausibility and added where no pattern matched.
-
-Every kind holds a digit or an at sign.  The tagger therefore reads exactly
-the windows that hold one, overlapping by half; each character takes its tag
-from the window in whose middle it lies nearest, and spans are put together
-over the whole text.  NULL and empty texts have no spans.
+checked for plausibility and added where no pattern matched.  Addresses with
+"(at)" or "[at]" are certain by their form, so they are added whatever it says.
+
+Every kind holds a digit or an at sign, which may be spelled "(at)" or "[at]".
+The tagger therefore reads the windows that hold a digit or any part of what
+may be an address around such a sign.  Windows overlap by half; each character
+takes its tag from the window in whose middle it lies nearest, and spans are
+put together over the whole text.  NULL and empty texts have no spans.
 """
 
 from __future__ import annotations
@@ -31,7 +33,15 @@ TRAINING_ROWS = 1200
 
 Span = tuple[str, int, int]
 
-_TELLING = re.compile(r"[0-9@]")
+_AT = r"(?:@|[(\[]at[)\]])"
+_DOT = r"(?:\.|[(\[]dot[)\]])"
+_TELLING = re.compile(rf"[0-9]|{_AT}")
+_FROM_AT = re.compile(rf"{_AT}(?: ?[\w-]++(?: ?{_DOT} ?[\w-]++)*+)?")
+_NAME = re.compile(r"[\w.%+-]")
+_SPELLED_AT = re.compile(r"[(\[]at[)\]]")
+_SPELLED = re.compile(
+    rf"(?<![\w.%+-])[\w.%+-]++ ?{_SPELLED_AT.pattern} ?[\w-]++(?:(?:\.| ?[(\[]dot[)\]] ?)[\w-]++)+"
+)
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 # A match starts at the first digit of a run: later starts in a run fail as the first one does.
@@ -88,16 +98,25 @@ def pattern_spans(text: str) -> list[Span]:
 def _plausible(kind: str, text: str) -> bool:
     digits, signs = len(_digits(text)), sum(c in " ().-" for c in text)
     if kind == "email":
-        return re.fullmatch(r"[\w.%+-]+ ?(?:@|[(\[]at[)\]]) ?[\w-]+(?: ?(?:\.|[(\[]dot[)\]]) ?[\w-]+)+", text) is not None and "." in text
+        return re.fullmatch(rf"[\w.%+-]+ ?{_AT} ?[\w-]+(?: ?{_DOT} ?[\w-]+)+", text) is not None and "." in text
     if kind == "phone":
         return 9 <= digits <= 15 and signs >= 2 and re.fullmatch(r"[(0-9][0-9 ().-]*[0-9]", text) is not None and text.count(".") != 3
     return kind == "card" and re.fullmatch(r"[0-9][0-9 .-]+[0-9]", text) is not None and _is_card(text)
 
 
-def _window_numbers(points: np.ndarray) -> np.ndarray:
-    """Numbers of the half-overlapping windows that hold a digit or an at sign."""
-    telling = np.flatnonzero(((points >= 48) & (points < 58)) | (points == 64)) // (WINDOW // 2)
-    return np.unique(np.concatenate([telling, np.maximum(telling - 1, 0)]))
+def _window_numbers(text: str, points: np.ndarray) -> np.ndarray:
+    """Numbers of the half-overlapping windows that hold a digit or part of a possible address."""
+    telling, done = (points >= 48) & (points < 58), 0
+    for match in _FROM_AT.finditer(text):
+        start = match.start()
+        if start > done and text[start - 1] == " ":
+            start -= 1
+        while start > done and _NAME.match(text[start - 1]):
+            start -= 1
+        telling[start : match.end()] = True
+        done = match.end()
+    last = np.flatnonzero(telling) // (WINDOW // 2)
+    return np.unique(np.concatenate([last, np.maximum(last - 1, 0)]))
 
 
 def _join_windows(length: int, numbers: np.ndarray, tags: np.ndarray) -> np.ndarray:
@@ -112,8 +131,11 @@ def _join_windows(length: int, numbers: np.ndarray, tags: np.ndarray) -> np.ndar
 
 
 def _spans_of(text: str, tags: np.ndarray, known: list[Span]) -> list[Span]:
-    """Plausible runs of one tag that touch no known span."""
-    borders, found = np.flatnonzero(np.diff(tags, prepend=0, append=0)), []
+    """Spelled-out addresses and plausible runs of one tag, where they touch no known span."""
+    free = lambda start, end, spans: not any(s < end and start < e for _, s, e in spans)
+    spelled = _SPELLED.finditer(text) if _SPELLED_AT.search(text) else ()
+    found = [("email", *m.span()) for m in spelled if free(*m.span(), known)]
+    borders, known = np.flatnonzero(np.diff(tags, prepend=0, append=0)), known + found
     for start, end in zip(borders[:-1].tolist(), borders[1:].tolist()):
         if not tags[start]:
             continue
@@ -122,14 +144,13 @@ def _spans_of(text: str, tags: np.ndarray, known: list[Span]) -> list[Span]:
             start += 1
         while start < end and text[end - 1] in " \n,:;.":
             end -= 1
-        free = not any(s < end and start < e for _, s, e in known)
-        if free and _plausible(kind, text[start:end]):
+        if free(start, end, known) and _plausible(kind, text[start:end]):
             found.append((kind, start, end))
     return found
 
 
 def tagged_spans(texts: list[str], tagger: CharTagger, known: list[list[Span]]) -> Iterator[list[Span]]:
-    """For each text the spans that only the tagger finds; windows of many texts are read together."""
+    """For each text the spans that the fixed patterns miss; windows of many texts are read together."""
     waiting, windows = [], 0
 
     def read() -> Iterator[list[Span]]:
@@ -148,7 +169,7 @@ def tagged_spans(texts: list[str], tagger: CharTagger, known: list[list[Span]])
 
     for text, own in zip(texts, known):
         points = code_points(text if _TELLING.search(text) else "")
-        waiting.append((text, points, _window_numbers(points), own))
+        waiting.append((text, points, _window_numbers(text, points), own))
         windows += len(waiting[-1][2])
         if windows >= 4096:
             yield from read()
@@ -179,7 +200,7 @@ def _written(kind: int, rng: np.random.Generator) -> tuple[str, int]:
 def train_tagger(texts: list[str], rows: int = TRAINING_ROWS) -> CharTagger:
     """Train on stretches of real text with labelled made-up values written into them."""
     rng = np.random.default_rng(5)
-    plain = [t for t in (re.sub(r"\S*[0-9@]\S*", "", t or "") for t in texts) if t.strip()] or ["some words of plain text here. "]
+    plain = [t for t in (re.sub(rf"\S*(?:{_TELLING.pattern})\S*", "", t or "") for t in texts) if t.strip()] or ["some words of plain text here. "]
     chars, tags = np.zeros((rows, WINDOW), np.int64), np.zeros((rows, WINDOW), np.int64)
     for row in range(rows):
         around = (plain[row % len(plain)] + " ") * (1 + 2 * WINDOW // (len(plain[row % len(plain)]) + 1))
@@ -204,7 +225,7 @@ def fit_on_corpus(docs: DataFrame, text: str = "text") -> CharTagger:
 def find_personal_data(docs: DataFrame, text: str = "text", tagger: CharTagger | None = None) -> DataFrame:
     """Add ``pattern_spans`` and ``spans``: arrays of (kind, start, end) in code points.
 
-    ``spans`` holds the pattern spans and those that only the tagger found.
+    ``spans`` holds the pattern spans and those of other spellings.
     Columns of these names in the input are replaced.
     """
     tagger = tagger or fit_on_corpus(docs, text)
