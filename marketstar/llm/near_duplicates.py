@@ -9,11 +9,13 @@ reaches a threshold; linked documents form groups.  The steps:
    by a hash of the bin and the attempt, so equal bins borrow alike.
 3. Bins are banded into bucket keys.  Small sets, for which minima say little,
    use their lowest hashes as keys instead: two similar sets always share one.
-4. Buckets are not paired up within.  All members are compared with a few star
-   centres: the most typical ones, which share buckets with the most documents,
-   so that copies of one original meet it however many there are, and some
-   drawn by a hash of their id.
-5. Candidates of similar size whose sketches agree are confirmed on full sets.
+4. All members of a bucket are first compared with a few star centres: the most
+   typical ones, which share buckets with the most documents, so that copies of
+   one original meet it however many there are, and some drawn by a hash of
+   their id.  This joins nearly all of a large group at little cost.
+5. Members that share a bucket but are still in different groups are then all
+   compared with each other, so that no link is missed.
+6. Candidates of similar size whose sketches agree are confirmed on full sets.
 
 Empty and NULL texts have an empty set and are linked with nothing.  Rows that
 repeat an id count as one document with the smallest such text.
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketstar.llm.components import connected_components
@@ -80,16 +82,26 @@ def _digest(hashes: np.ndarray) -> bytes:
     return np.array([hashes.sum(dtype=np.uint64), mix(hashes ^ _U(0xABCDEF1234567)).sum(dtype=np.uint64)]).tobytes()
 
 
+def _parities(hashes: np.ndarray) -> list[int]:
+    """For each of 256 classes of hashes, whether the set holds an odd number: four words of 64 bits.
+
+    Two sets differ in at least as many elements as their parities differ in bits.
+    """
+    odd = np.bincount((hashes & _U(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def _features(docs: DataFrame, words: int) -> DataFrame:
-    """id, text, set size, digest of the set."""
+    """id, set size, digest and parities of the set."""
 
     def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame([(len(s), _digest(s)) for s in shingle_sets(texts, words)], columns=["size", "digest"])
+            rows = [(len(s), _digest(s), _parities(s)) for s in shingle_sets(texts, words)]
+            yield pd.DataFrame(rows, columns=["size", "digest", "parities"])
 
     digest.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
-    return docs.withColumn("set", F.pandas_udf(digest, "size long, digest binary")("text")).select(
-        "id", "set.size", "set.digest"
+    return docs.withColumn("set", F.pandas_udf(digest, "size long, digest binary, parities array<long>")("text")).select(
+        "id", "set.size", "set.digest", "set.parities"
     )
 
 
@@ -118,10 +130,21 @@ def _bucket_rows(texts: DataFrame, words: int, percent: int) -> DataFrame:
     return texts.select("id", "text").mapInPandas(keys, "key long, id long, size long, sketch long")
 
 
-def _candidates(rows: DataFrame, percent: int) -> DataFrame:
+def _alike(a: str, b: str, percent: int) -> Column:
+    """Whether two bucket rows have similar sizes and agreeing sketches."""
+    of = lambda row, name: F.col(f"{row}.{name}")
+    least, greatest = F.least(of(a, "size"), of(b, "size")), F.greatest(of(a, "size"), of(b, "size"))
+    agree = 64 - F.bit_count(of(a, "sketch").bitwiseXOR(of(b, "sketch")))
+    return (100 * least >= percent * greatest) & ((agree >= _SKETCH_AGREES) | (least <= 2 * _SMALL))
+
+
+def _shared_buckets(rows: DataFrame) -> DataFrame:
+    """The rows of buckets with at least two members, and their number ``n``."""
+    return rows.join(rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "key")
+
+
+def _candidates(filed: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs (a, b) of each bucket's members with its star centres."""
-    shared = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    filed = rows.join(shared, "key").checkpoint()
     typical = filed.groupBy("id").agg(F.sum("n").alias("typical"))
     members = filed.join(typical, "id").select("key", F.struct("typical", "id", "size", "sketch").alias("m"))
     part = F.pmod(F.xxhash64("m.id"), F.lit(TYPICAL_CENTRES))
@@ -130,15 +153,26 @@ def _candidates(rows: DataFrame, percent: int) -> DataFrame:
     centres = members.groupBy("key").agg(
         F.array_distinct(F.array_compact(F.array(*most_typical, *drawn))).alias("centres")
     )
-    members = members.select("key", "m.*")
-    stars = members.join(centres, "key").select("id", "size", "sketch", F.explode("centres").alias("c"))
-    agree = 64 - F.bit_count(F.col("sketch").bitwiseXOR(F.col("c.sketch")))
-    similar = (
-        (F.col("id") != F.col("c.id"))
-        & (100 * F.least("size", "c.size") >= percent * F.greatest("size", "c.size"))
-        & ((agree >= _SKETCH_AGREES) | (F.least("size", "c.size") <= 2 * _SMALL))
-    )
-    return stars.where(similar).select(F.least("id", "c.id").alias("a"), F.greatest("id", "c.id").alias("b")).distinct()
+    stars = members.join(centres, "key").select("m", F.explode("centres").alias("c"))
+    similar = stars.where((F.col("m.id") != F.col("c.id")) & _alike("m", "c", percent))
+    return similar.select(F.least("m.id", "c.id").alias("a"), F.greatest("m.id", "c.id").alias("b")).distinct()
+
+
+def _between_groups(filed: DataFrame, groups: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) of members that share a bucket but no group.
+
+    Pairs whose parities rule out a link are left out where they are made.
+    """
+    grouped = filed.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("group", F.coalesce("component", "id"))
+    mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    words = [F.col("parities")[k].alias(f"p{k}") for k in range(4)]
+    rows = grouped.join(mixed.select("key"), "key").join(parities.select("id", *words), "id")
+    rows = rows.select("key", "id", "group", "size", "sketch", "p0", "p1", "p2", "p3").checkpoint()
+    differ = sum(F.bit_count(F.col(f"x.p{k}").bitwiseXOR(F.col(f"y.p{k}"))) for k in range(4))
+    possible = (100 + percent) * differ <= (100 - percent) * (F.col("x.size") + F.col("y.size"))
+    meet = (F.col("x.key") == F.col("y.key")) & (F.col("x.group") < F.col("y.group"))
+    pairs = rows.alias("x").join(rows.alias("y"), meet & _alike("x", "y", percent) & possible)
+    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -169,12 +203,17 @@ def near_duplicate_groups(
     """
     checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    sets = _features(texts, words).groupBy("id").agg(F.min(F.struct("size", "digest")).alias("s")).select("id", "s.*")
+    sets = _features(texts, words).groupBy("id").agg(F.min(F.struct("size", "digest", "parities")).alias("s")).select("id", "s.*")
     classes = sets.where("size > 0").groupBy("digest", "size").agg(F.min("id").alias("first"))
-    known = sets.join(classes, ["digest", "size"], "left").select("id", "size", F.coalesce("first", "id").alias("first")).checkpoint()
+    known = sets.join(classes, ["digest", "size"], "left").select(
+        "id", "size", "parities", F.coalesce("first", "id").alias("first")
+    ).checkpoint()
     single = texts.join(known.where("id = first and size > 0").select("id"), "id", "left_semi")
-    pairs = _candidates(_bucket_rows(single, words, percent), percent).checkpoint()
-    roots = connected_components(_confirm(pairs, texts, words, percent))
+    filed = _shared_buckets(_bucket_rows(single, words, percent)).checkpoint()
+    pairs = _candidates(filed, percent).checkpoint()
+    links = _confirm(pairs, texts, words, percent).checkpoint()
+    more = _between_groups(filed, connected_components(links), known, percent).join(pairs, ["a", "b"], "left_anti").checkpoint()
+    roots = connected_components(links.union(_confirm(more, texts, words, percent)))
     return known.join(roots.withColumnRenamed("node", "first"), "first", "left").select(
         F.col("id").alias(id_column),
         F.col("size").alias("n_shingles"),
