@@ -1,10 +1,12 @@
 """Find licence notices with a trained paragraph classifier, confirmed against templates.
 
-A paragraph is a line of text.  A logistic regression over sparse word
-n-grams gives each the chance of every licence family and of being no known
-notice.  The chances are calibrated by a temperature fitted on paragraphs held
-out of training.  A family is reported if its chance is high and the paragraph
-also holds most word pairs of one of the family's templates.
+A paragraph is a run of lines that hold words; comment marks are none.  Every
+stretch of it that holds most word pairs of a template, wherever its lines
+break, may be a notice.  A logistic regression over sparse word n-grams gives
+each stretch the chance of every licence family and of being no known notice.
+The chances are calibrated by a temperature fitted on paragraphs held out of
+training.  A family is reported if its chance is high and the stretch also
+holds most word pairs of one of the family's own templates.
 
 The labelled paragraphs are made of the templates, with words left out and
 plain text around, against plain text and templates in scrambled order.  The
@@ -15,6 +17,7 @@ have no notices.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 
 # Wording by which each licence family is usually stated.
 TEMPLATES = {
-    "Apache-2.0": ("licensed under the apache license version 2.0",),
+    "Apache-2.0": ("licensed under the apache license version 2.0", "apache license version 2.0 january 2004"),
     "BSD": (
         "released under the bsd license",
         "redistribution and use in source and binary forms with or without modification are permitted",
@@ -33,14 +36,28 @@ TEMPLATES = {
     "CC-BY": ("licensed under cc by 4.0", "licensed under a creative commons attribution 4.0 international license"),
     "CC-BY-NC": ("licensed under cc by-nc 4.0", "licensed under a creative commons attribution-noncommercial 4.0 international license"),
     "CC-BY-SA": ("licensed under cc by-sa 4.0", "licensed under a creative commons attribution-sharealike 4.0 international license"),
-    "GPL-2.0": ("licensed under the gnu general public license version 2",),
-    "GPL-3.0": ("licensed under the gnu general public license version 3",),
-    "LGPL": ("licensed under the gnu lesser general public license",),
+    "GPL-2.0": (
+        "licensed under the gnu general public license version 2",
+        "gnu general public license version 2",
+        "under the terms of the gnu general public license as published by the free software foundation either version 2 of the license",
+        "under the terms of the gnu general public license version 2 as published by the free software foundation",
+    ),
+    "GPL-3.0": (
+        "licensed under the gnu general public license version 3",
+        "gnu general public license version 3",
+        "under the terms of the gnu general public license as published by the free software foundation either version 3 of the license",
+        "under the terms of the gnu general public license version 3 as published by the free software foundation",
+    ),
+    "LGPL": (
+        "licensed under the gnu lesser general public license",
+        "gnu lesser general public license version",
+        "under the terms of the gnu lesser general public license as published by the free software foundation either version",
+    ),
     "MIT": (
         "released under the mit license",
         "permission is hereby granted free of charge to any person obtaining a copy of this software",
     ),
-    "MPL-2.0": ("subject to the terms of the mozilla public license v. 2.0",),
+    "MPL-2.0": ("subject to the terms of the mozilla public license v. 2.0", "mozilla public license version 2.0"),
 }
 FAMILIES = ("", *TEMPLATES)
 SIGNS = ("licen", "permission", "redistribution")  # each template holds one
@@ -65,6 +82,45 @@ def _grams(words: list[str]) -> list:
 
 
 _TEMPLATE_PAIRS = {family: [_pairs(words_of(t)) for t in templates] for family, templates in TEMPLATES.items()}
+_ALL_PAIRS = [pairs for own in _TEMPLATE_PAIRS.values() for pairs in own]
+_HOLDERS = {pair: [k for k, pairs in enumerate(_ALL_PAIRS) if pair in pairs] for pair in set().union(*_ALL_PAIRS)}
+_CONTEXT = 3  # words around a stretch that may tell versions apart
+
+
+def paragraphs(text: str) -> Iterator[tuple[list[str], list[int]]]:
+    """The words of each paragraph that holds a sign of a notice, and the line of each word."""
+    words, lines, signs = [], [], False
+    for number, line in enumerate([*text.split("\n"), ""]):
+        if own := words_of(line):
+            words += own
+            lines += [number] * len(own)
+            signs = signs or any(sign in line.lower() for sign in SIGNS)
+            continue
+        if signs:
+            yield words, lines
+        words, lines, signs = [], [], False
+
+
+def stretches(words: list[str]) -> list[tuple[int, int]]:
+    """Start and end of the stretches that hold most pairs of a template, best match first."""
+    places: dict[int, list[int]] = {}
+    for k, pair in enumerate(zip(words, words[1:])):
+        for template in _HOLDERS.get(pair, ()):
+            places.setdefault(template, []).append(k)
+    found = []
+    for template, own in places.items():
+        size, low, inside = len(_ALL_PAIRS[template]), 0, Counter()
+        for k in own:
+            inside[words[k], words[k + 1]] += 1
+            while k - own[low] >= size + size // 3 + 1 or inside[words[own[low]], words[own[low] + 1]] > 1:
+                first = words[own[low]], words[own[low] + 1]
+                inside[first] -= 1
+                if not inside[first]:
+                    del inside[first]
+                low += 1
+            if len(inside) >= MIN_OVERLAP * size:
+                found.append((-len(inside) / size, -len(inside), own[low], k + 2))
+    return [(start, end) for _, _, start, end in sorted(found)]
 
 
 @dataclass
@@ -81,9 +137,21 @@ class LicenseClassifier:
         powers = np.exp((s := self.scores(words) / self.temperature) - s.max())
         return powers / powers.sum()
 
-    def family(self, paragraph: str) -> tuple[str, float] | None:
-        """The licence that a paragraph states and its chance."""
-        words = words_of(paragraph)
+    def notices(self, text: str) -> list[tuple[int, str, float]]:
+        """First line, family and chance of every notice in a text."""
+        found = []
+        for words, lines in paragraphs(text):
+            taken = []
+            for start, end in stretches(words):
+                if any(start < e and s < end for s, e in taken):
+                    continue
+                if stated := self.family(words[max(start - _CONTEXT, 0) : end + _CONTEXT]):
+                    taken.append((start, end))
+                    found.append((lines[start], *stated))
+        return sorted(found)
+
+    def family(self, words: list[str]) -> tuple[str, float] | None:
+        """The licence that a stretch of words states and its chance."""
         chances = self.chances(words)
         best = int(chances.argmax())
         if not best or chances[best] < MIN_CHANCE:
@@ -142,7 +210,9 @@ def fit_on_corpus(docs: DataFrame, text: str = "text") -> LicenseClassifier:
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", classifier: LicenseClassifier | None = None) -> DataFrame:
-    """Add ``licenses``: an array of (line, family, chance), lines counted from 0.
+    """Add ``licenses``: an array of (line, family, chance).
+
+    The line is the one on which the notice starts, counted from 0.
 
     A column of that name in the input is replaced.
     """
@@ -153,9 +223,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", classifier: LicenseClassi
             lowered = (value or "").lower()
             if not any(sign in lowered for sign in SIGNS):
                 return []
-            lines = ((k, line) for k, line in enumerate(value.split("\n")) if any(s in line.lower() for s in SIGNS))
-            found = ((k, model.family(line)) for k, line in lines)
-            return [{"line": k, "family": f[0], "chance": f[1]} for k, f in found if f]
+            return [dict(zip(("line", "family", "chance"), notice)) for notice in model.notices(value)]
 
         for batch in batches:
             yield pd.Series([notices(value) for value in batch])
