@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.llm import queries
@@ -23,6 +23,16 @@ from marketstar.llm.source_mixing import in_mixed_order, mix_sources
 from marketstar.session import work_root
 
 
+def _place() -> Column:
+    """A row's place in the files of one write: the file's numbers and the row in it."""
+    number = lambda pattern: F.regexp_extract("_metadata.file_name", pattern, 1).cast("long")
+    return F.struct(
+        number(r"^part-(\d+)").alias("part"),
+        number(r"-c(\d+)\.").alias("file"),
+        F.col("_metadata.row_index").alias("row"),
+    )
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules, judged against the labelled good ones."""
     return queries.quality_of(spark, docs, folder).where("kept").select(docs.columns)
@@ -31,12 +41,12 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each near-duplicate group, the one with the smallest id.
 
-    Rows are told apart by a key of their own, as ids may be NULL or repeat.
-    The key is stored with them, so that every later read sees the same one.
+    Rows are told apart by their place in the files that ``docs`` is read from,
+    as ids may be NULL or repeat.
     """
-    path = f"{work_root(spark)}/rows-{uuid.uuid4().hex}"
-    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
-    rows = spark.read.parquet(path)
+    place = F.col("__place")
+    key = F.shiftleft(place["part"], 41) + F.shiftleft(place["file"], 32) + place["row"]
+    rows = docs.withColumn("__place", _place()).withColumn("__row", key).drop("__place")
     groups = near_duplicate_groups(rows, id_column="__row").select("__row", "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))["__row"].alias("__row")
     kept = groups.join(rows.select("__row", "doc_id"), "__row").groupBy("component_id").agg(first)
@@ -57,15 +67,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, packed as little-endian 32-bit integers, and its place.
 
     ``docs`` is read from files written in order.  Reading does not keep that
-    order, so a row's place is taken from its file's numbers and its row in it.
+    order, so it is taken from the files.
     """
-    number = lambda pattern: F.regexp_extract("_metadata.file_name", pattern, 1).cast("long")
-    place = F.struct(
-        number(r"^part-(\d+)").alias("part"),
-        number(r"-c(\d+)\.").alias("file"),
-        F.col("_metadata.row_index").alias("row"),
-    )
-    placed = docs.select("doc_id", "source", "lang", "text", place.alias("place"))
+    placed = docs.select("doc_id", "source", "lang", "text", _place().alias("place"))
     return encode_documents(placed, queries.rank_path()).select("doc_id", "source", "lang", "n_tokens", "ids", "place")
 
 

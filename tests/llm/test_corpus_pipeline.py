@@ -12,7 +12,8 @@ def test_near_duplicates_are_dropped_by_row_whatever_their_ids(spark, scratch):
     texts = [" ".join(f"{word}{seed}" for word in prose(seed, 40).split()) for seed in range(5)]
     rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[2])]
     rows += [(3, texts[3]), (9, texts[3]), (9, texts[4]), (5, None), (None, None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{scratch}/docs")
+    docs = spark.read.parquet(f"{scratch}/docs")
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, scratch).collect()
     expected = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (3, texts[3]), (9, texts[4]), (5, None), (None, None)]
     assert Counter(map(tuple, kept)) == Counter(expected)
