@@ -17,6 +17,7 @@ from marketstar.llm.repeated_passages import remove_repeated_passages
 from marketstar.llm.secret_scan import PATTERNS as SECRET_PATTERNS
 from marketstar.llm.secret_scan import find_secrets
 from marketstar.llm.source_mixing import mix_sources
+from marketstar.llm.toxicity import fit_on_labels, score_toxicity
 from marketstar.llm.url_filter import Rule, judge_urls
 
 URL_RULES = (
@@ -120,3 +121,16 @@ def find_document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     families = F.array_sort(F.array_distinct(F.transform("licenses", lambda n: n["family"])))
     return scan_licenses(docs).select("doc_id", F.concat_ws(",", families).alias("families"), "licenses")
+
+
+def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each document is toxic, and whether it counts as such.
+
+    A quarter of the ids, chosen by their checksum, is held out: their labels are
+    never used for training, so that scores can be judged on them.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = fit_on_labels(docs, read_table(spark, folder, "labels").where(~held_out))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
