@@ -233,14 +233,16 @@ def _parts(words: list[bytes], size: int = 2000) -> Iterator[list[bytes]]:
 def fit_on_labels(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text") -> ToxicityModel:
     """Train on up to ``TOXIC_TEXTS`` and ``CLEAN_TEXTS`` labelled texts of up to ``LONGEST_TEXT`` characters.
 
-    Each class of a hash of the text gives one, so that copies count once.
+    Each class of a hash of the labelled ids gives one, so the ids are few enough to
+    be sent to where the texts are read.  Copies count once.
     """
     known = labels.where(F.col("toxic").isNotNull()).groupBy(id_column).agg((F.max("toxic") > 0).alias("toxic"))
+    classes = F.pmod(F.xxhash64(id_column), F.when(F.col("toxic"), F.lit(TOXIC_TEXTS)).otherwise(F.lit(CLEAN_TEXTS)))
+    drawn = known.groupBy("toxic", classes.alias("class")).agg(F.min(id_column).alias(id_column))
     short = docs.select(id_column, F.col(text).alias("text")).where(F.length("text").between(1, LONGEST_TEXT))
-    count = F.when(F.col("toxic"), F.lit(TOXIC_TEXTS)).otherwise(F.lit(CLEAN_TEXTS))
-    classes = short.join(known, id_column).groupBy("toxic", F.pmod(F.xxhash64("text"), count).alias("class"))
-    rows = sorted((r["class"], r["toxic"], r["text"]) for r in classes.agg(F.min("text").alias("text")).collect())
-    return train([text for _, _, text in rows], [toxic for _, toxic, _ in rows])
+    texts = short.join(F.broadcast(drawn), id_column).groupBy(id_column).agg(F.min(F.struct("class", "text", "toxic")).alias("row"))
+    rows = sorted({r["text"]: (r["class"], r["text"], r["toxic"]) for (r,) in texts.select("row").collect()}.values())
+    return train([text for _, text, _ in rows], [toxic for _, _, toxic in rows])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
