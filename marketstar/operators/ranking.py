@@ -12,16 +12,16 @@ Within a partition, rows are ranked per group with an ordinary window whose
 size is bounded by the partition.  A small statistics table - one row per
 (partition, group) present - turns local ranks into global ones:
 
-* ``before``: rows of the group in earlier partitions, all of which have a
-  value at least as large as anything in this partition;
-* ``tied_before``: those of them equal to this partition's top value (a run
-  of equal values continued from earlier partitions), found by joining the
-  statistics table with itself on the group and ``bottom = top``.
-
-A row's rank is ``local_rank + before``, minus ``tied_before`` when its
-value equals the partition's top value.  That is ``1 + the number of rows
-of its group with a strictly greater value``: ties share a rank and leave
-gaps.
+* ``before``: rows of the group in earlier partitions, a running total; all of
+  them have a value at least as large as anything in this partition;
+* ``top_rank``: the rank of the partition's top value.  A run of equal values
+  may have begun in an earlier partition, so each partition states the rank of
+  its lowest value if that value first appears there, and a partition that goes
+  on with the run takes the last rank stated before it.
+
+A row with the top value has the rank ``top_rank``, any other ``local_rank +
+before``.  That is ``1 + the number of rows of its group with a strictly
+greater value``: ties share a rank and leave gaps.
 """
 
 from __future__ import annotations
@@ -74,48 +74,27 @@ def rank_desc(
         F.first("__bottom").alias("__bottom"),
         F.count_if(F.col(value) == F.col("__bottom")).alias("__tail"),
     )
-    earlier = Window.partitionBy(*groups).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("__before", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)))
-
-    # Rows of earlier partitions equal to this partition's top value.
-    prior = stats.select(
-        F.col(_PID).alias("__q_pid"),
-        *[F.col(c).alias(f"__q_{c}") for c in groups],
-        F.col("__bottom").alias("__q_bottom"),
-        F.col("__tail").alias("__q_tail"),
-    )
-    tied = (
-        stats.select(_PID, *groups, "__top")
-        .join(
-            prior,
-            _null_safe_equal(groups, [f"__q_{c}" for c in groups])
-            + [F.col("__q_bottom") == F.col("__top"), F.col("__q_pid") < F.col(_PID)],
-            "inner",
-        )
-        .groupBy(_PID, *groups)
-        .agg(F.sum("__q_tail").alias("__tied_before"))
-    )
-    renamed = tied.select(
-        F.col(_PID).alias("__t_pid"), *[F.col(c).alias(f"__t_{c}") for c in groups], "__tied_before"
+    by_partition = Window.partitionBy(*groups).orderBy(_PID)
+    earlier = by_partition.rowsBetween(Window.unboundedPreceding, -1)
+    stats = stats.withColumns(
+        {
+            "__before": F.coalesce(F.sum("__rows").over(earlier), F.lit(0)),
+            "__goes_on": F.coalesce(F.lag("__bottom").over(by_partition) == F.col("__top"), F.lit(False)),
+        }
     )
-    offsets = stats.join(
-        renamed,
-        [F.col(_PID) == F.col("__t_pid")] + _null_safe_equal(groups, [f"__t_{c}" for c in groups]),
-        "left",
-    ).select(
+    first_here = ~F.col("__goes_on") | (F.col("__top") != F.col("__bottom"))
+    stats = stats.withColumn("__bottom_rank", F.when(first_here, F.col("__before") + F.col("__rows") - F.col("__tail") + 1))
+    run_rank = F.last("__bottom_rank", ignorenulls=True).over(earlier)
+    offsets = stats.select(
         F.col(_PID).alias("__o_pid"),
         *[F.col(c).alias(f"__o_{c}") for c in groups],
         "__before",
-        F.coalesce(F.col("__tied_before"), F.lit(0)).alias("__tied_before"),
+        F.when(F.col("__goes_on"), run_rank).otherwise(F.col("__before") + 1).alias("__top_rank"),
     )
     joined = local.join(
         offsets,
         [F.col(_PID) == F.col("__o_pid")] + _null_safe_equal(groups, [f"__o_{c}" for c in groups]),
         "inner",
     )
-    rank = (
-        F.col("__local_rank")
-        + F.col("__before")
-        - F.when(F.col(value) == F.col("__top"), F.col("__tied_before")).otherwise(F.lit(0))
-    )
+    rank = F.when(F.col(value) == F.col("__top"), F.col("__top_rank")).otherwise(F.col("__local_rank") + F.col("__before"))
     return joined.withColumn(name, rank.cast("long")).select(*original, name)

@@ -1,32 +1,34 @@
 """A stored table merged by key that rewrites only the hash buckets a merge touches.
 
-Rows live in bucket folders (``pmod(xxhash64(key), buckets)``).  Each
-committed version has a manifest - one row per bucket, naming the folder
-that holds the bucket's current rows - written before the version's commit
-marker (see :mod:`marketstar.sources.versions`).  A merge reads only the
-buckets its update rows hash to, combines them with the updates, writes
-those buckets to a new folder, and commits a manifest in which only they
-point to the new folder.  Readers follow the newest committed manifest, so
-they see either the whole merge or none of it, and the cost of a merge
-grows with the buckets it touches rather than with the table.
-
-The number of buckets follows the table's size and is stored in the manifest,
-so that merges into a large table run as many tasks.  When the table has
-outgrown its buckets twice over, the next merge rewrites it into more of them.
+Rows live in buckets (``pmod(xxhash64(key), buckets)``), each stored as a
+partition of the merge that wrote it last.  Each committed version has a
+manifest, a small table that names this merge for every bucket; it is written
+before the version's commit marker (see :mod:`marketstar.sources.versions`).
+Reading joins the partitions with the manifest, so that Spark scans current
+partitions only, and a merge joins the manifest with the buckets that its
+updates fall into.  The bucket list is never brought to the driver, readers see
+either the whole merge or none of it, and the cost of a merge grows with the
+buckets it touches rather than with the table.
+
+The number of buckets follows the table's size.  When the table has outgrown
+them twice over, or superseded rows outnumber it fourfold, the next merge
+rewrites it into a new generation, which later readers list alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketstar.session import checkpoint_dir
 from marketstar.sources.versions import latest_version, mark_committed, new_version_id, version_path
 
 BUCKET = "__bucket"
+MERGE = "__merge"
 ROWS_PER_BUCKET = 1_000_000
-MANIFEST_SCHEMA = "bucket int, path string, rows long, buckets int"
+MANIFEST_SCHEMA = f"{BUCKET} int, {MERGE} string, rows long, buckets int, generation string, written long"
 
 
 class KeyedTable:
@@ -39,57 +41,70 @@ class KeyedTable:
         self.schema = schema
         self.rows_per_bucket = rows_per_bucket
 
-    def _bucket(self, buckets: int) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(buckets)).cast("int")
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(buckets)).cast("int").alias(BUCKET)
 
-    def _entries(self) -> list[Row]:
-        """One manifest row per bucket of the newest committed version."""
+    def manifest(self) -> DataFrame:
+        """For each bucket the merge that wrote it, of the newest committed version."""
         version = latest_version(self.spark, self.root)
         if version is None:
-            return []
-        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{version_path(self.root, version)}/manifest").collect()
-
-    def manifest(self) -> dict[int, str]:
-        """Bucket number to folder."""
-        return {entry.bucket: entry.path for entry in self._entries()}
-
-    def _read_buckets(self, folders: list[str]) -> DataFrame:
-        if not folders:
+            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{version_path(self.root, version)}/manifest")
+
+    @staticmethod
+    def size(manifest: DataFrame) -> tuple[int, int, int, str | None]:
+        """Rows, buckets, rows written so far and name of the generation that a manifest describes."""
+        totals = manifest.agg(F.sum("rows"), F.max("buckets"), F.max("written"), F.max("generation")).first()
+        return totals[0] or 0, totals[1] or 0, totals[2] or 0, totals[3]
+
+    def _stored(self, generation: str) -> DataFrame:
+        """All partitions of a generation, superseded ones among them."""
+        return self.spark.read.schema(f"{self.schema}, {MERGE} string, {BUCKET} int").parquet(f"{self.root}/data/{generation}")
+
+    def _current(self, manifest: DataFrame, generation: str | None) -> DataFrame:
+        """The rows of the buckets that ``manifest`` lists."""
+        if generation is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        # The filter lets Spark prune the scan to the partitions that the manifest names.
+        listed = manifest.where("rows > 0").select(MERGE, BUCKET)
+        return self._stored(generation).join(listed, [MERGE, BUCKET]).drop(MERGE, BUCKET)
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self._read_buckets(sorted(self.manifest().values()))
+        manifest = self.manifest()
+        return self._current(manifest, self.size(manifest)[3])
 
     def merge(self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Merge ``updates``: ``combine(current rows, update rows)`` gives the new rows of the touched buckets.
 
-        ``combine`` must keep every key of the current rows it is given.
+        ``combine`` must keep every key of the current rows it is given.  The
+        updates are computed once and stored for the length of the merge.
         """
+        checkpoint_dir(self.spark)
+        updates = updates.checkpoint()
         arriving = updates.count()
         if not arriving:
             return
-        entries = self._entries()
-        buckets = entries[0].buckets if entries else 0
-        rows = arriving + sum(entry.rows for entry in entries)
-        if rows > 2 * self.rows_per_bucket * buckets:
-            buckets = 1 << (-(-rows // self.rows_per_bucket) - 1).bit_length()
-            old, kept = entries, []
+        manifest = self.manifest()
+        rows, buckets, written, generation = self.size(manifest)
+        version = new_version_id()
+        if rows + arriving > 2 * self.rows_per_bucket * buckets or written > 5 * (rows + arriving):
+            buckets = 1 << (-(-(rows + arriving) // self.rows_per_bucket) - 1).bit_length()
+            current, kept = self._current(manifest, generation), manifest.limit(0)
+            written, generation = 0, version
         else:
-            touched = {r[0] for r in updates.select(self._bucket(buckets)).distinct().collect()}
-            old = [entry for entry in entries if entry.bucket in touched]
-            kept = [entry for entry in entries if entry.bucket not in touched]
-        current = self._read_buckets([entry.path for entry in old])
+            touched = updates.select(self._bucket(buckets)).distinct()
+            current = self._current(manifest.join(touched, BUCKET, "left_semi"), generation)
+            kept = manifest.join(touched, BUCKET, "left_anti")
         merged = combine(current, updates).withColumn(BUCKET, self._bucket(buckets))
-        version = new_version_id()
-        folder = f"{self.root}/data/{version}"
         # One writer per bucket: one file per touched bucket instead of one per task and bucket.
+        folder = f"{self.root}/data/{generation}/{MERGE}={version}"
         merged.repartition(buckets, BUCKET).write.partitionBy(BUCKET).parquet(folder)
-        written = self.spark.read.schema(f"{self.schema}, {BUCKET} int").parquet(folder).groupBy(BUCKET).count().collect()
-        entries = [tuple(entry) for entry in kept]
-        entries += [(bucket, f"{folder}/{BUCKET}={bucket}", count, buckets) for bucket, count in written]
-        self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.parquet(
-            f"{version_path(self.root, version)}/manifest"
+        counted = self.spark.read.schema(f"{self.schema}, {BUCKET} int").parquet(folder).groupBy(BUCKET).agg(F.count(F.lit(1)).alias("rows"))
+        added = counted.agg(F.sum("rows")).first()[0]
+        entries = kept.select(BUCKET, MERGE, "rows").unionByName(counted.withColumn(MERGE, F.lit(version)))
+        entries = entries.withColumns(
+            {"buckets": F.lit(buckets), "generation": F.lit(generation), "written": F.lit(written + added).cast("long")}
         )
+        entries.coalesce(1).write.parquet(f"{version_path(self.root, version)}/manifest")
         mark_committed(self.spark, self.root, version)

@@ -89,7 +89,7 @@ def test_a_keyed_table_gets_more_buckets_as_it_grows(spark, tmp_path):
         sizes = []
         for batch in batches:
             table.merge(spark.createDataFrame(batch, BUYER_RECORD_SCHEMA), upsert_latest)
-            sizes.append(table._entries()[0].buckets)
+            sizes.append(table.size(table.manifest())[1])
         assert sizes == ([2, 32, 32] if rows_per_bucket == 2 else [1, 1, 1])
         contents.append(_rows(table.read()))
     assert contents[0] == contents[1] and len(contents[0]) == 64

@@ -181,10 +181,35 @@ def test_keyed_table_rewrites_only_touched_buckets(spark, tmp_path):
     # Made-up buyer records spread over the buckets.
     first = [(f"k{i}", f"u{i}", "c", "s", T[0]) for i in range(40)]
     table.merge(spark.createDataFrame(first, BUYER_RECORD_SCHEMA), upsert_latest)
-    before = table.manifest()
+    merges = lambda: {r["__bucket"]: r["__merge"] for r in table.manifest().collect()}
+    before = merges()
     table.merge(spark.createDataFrame([("k3", "u3", "new", "s", T[1])], BUYER_RECORD_SCHEMA), upsert_latest)
-    after = table.manifest()
+    after = merges()
     changed = {b for b in after if after[b] != before.get(b)}
     assert len(changed) == 1
     rows = _as_dict(table.read())
     assert len(rows) == 40 and rows["k3"][1] == "new" and rows["k4"][1] == "c"
+    assert "dynamicpruning" in table.read()._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_merge_computes_its_updates_once_and_old_rows_are_left_behind(spark, tmp_path):
+    from marketstar.operators.merge import BUYER_RECORD_SCHEMA
+    from marketstar.sources.keyed_table import KeyedTable
+
+    table = KeyedTable(spark, str(tmp_path / "buyers"), "customer_id", BUYER_RECORD_SCHEMA)
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(value):
+        seen.add(1)
+        return value
+
+    generations = []
+    for k in range(12):
+        # Made-up buyer records, all of them new versions of the same ten keys.
+        rows = spark.createDataFrame([(f"k{i}", f"u{k}", "c", "s", T[0].replace(minute=k)) for i in range(10)], BUYER_RECORD_SCHEMA)
+        table.merge(rows.withColumn("customer_id", noted("customer_id")), upsert_latest)
+        generations.append(table.size(table.manifest())[3])
+    assert seen.value == 120
+    assert {r.customer_unique_id for r in table.read().collect()} == {"u11"} and table.read().count() == 10
+    assert 1 < len(set(generations)) < 4
