@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,12 +32,14 @@ from marketstar.operators.merge import (
     upsert_latest,
 )
 from marketstar.operators.accounting import account_for_lines
+from marketstar.operators.profile import profile_table
 from marketstar.operators.screening import screen_products, screen_raw
 from marketstar.operators import dimensions
 from marketstar.plans import refresh
 from marketstar.plans import warehouse as wh_plan
 from marketstar.plans.analytics import customers, geography, models, products, sellers, trends
-from marketstar.schema import WAREHOUSE_SCHEMAS
+from marketstar.plans.versioned_sales import build_versioned_sales
+from marketstar.schema import RAW_TABLES, WAREHOUSE_SCHEMAS
 from marketstar.session import work_root
 from marketstar.sources.raw import RawExtracts, read_raw, read_raw_extracts
 from marketstar.sources.sinks import (
@@ -46,7 +49,7 @@ from marketstar.sources.sinks import (
     unique_table_name,
 )
 from marketstar.sources.keyed_table import KeyedTable
-from marketstar.sources.versions import commit_table, new_version_id, read_current
+from marketstar.sources.versions import commit_table, mark_committed, new_version_id, read_current, version_path
 from marketstar.streaming.buyers import buyer_table, start_buyer_upsert
 
 # ---------------------------------------------------------------- locations
@@ -96,6 +99,18 @@ def load_warehouse_from_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
     return wh_plan.load_star_warehouse(spark, raw_dir, output_root(spark, "warehouse", raw_dir), fmt="csv").fact
 
 
+def load_sales_with_buyer_versions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Load sales with the buyer version that held at the purchase; publish versions, sales and quarantine together."""
+    root, version = output_root(spark, "versioned_sales", raw_dir), new_version_id()
+    built = build_versioned_sales(read_raw_extracts(spark, raw_dir))
+    path = version_path(root, version)
+    built.buyer_versions.write.parquet(f"{path}/buyer_versions")
+    built.sales.write.parquet(f"{path}/sales")
+    built.quarantine.write.partitionBy("table_name", "rule").parquet(f"{path}/quarantine")
+    mark_committed(spark, root, version)
+    return spark.read.schema(built.sales.schema).parquet(f"{path}/sales")
+
+
 def recreate_warehouse_schema(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Drop, create and fill the catalogue's star tables and summary view; list every column with its fill.
 
@@ -262,6 +277,12 @@ def validate_raw_extracts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, rule string, n bigint")
 
 
+def profile_raw_extracts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Gaps, distinct values, range and most frequent value of every column of the raw extracts."""
+    profiles = [profile_table(read_raw(spark, raw_dir, name), name) for name in RAW_TABLES]
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def check_primary_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
     """``table_name, key, n``: raw ids carrying more than one distinct tuple of loaded values."""
     return quality.check_primary_keys(read_raw_extracts(spark, raw_dir))
@@ -400,6 +421,7 @@ avg_price_by_category = _analysis(products.avg_price_by_category)
 premium_categories = _analysis(products.premium_categories)
 category_revenue_rank = _analysis(products.category_revenue_rank)
 revenue_by_weight_class = _analysis(products.revenue_by_weight_class)
+extreme_item_prices = _analysis(products.extreme_item_prices)
 category_monthly_growth = _analysis(products.category_monthly_growth)
 category_pairs_in_orders = _analysis(products.category_pairs_in_orders)
 approx_price_quantiles_by_category = _analysis(products.approx_price_quantiles_by_category)
@@ -431,6 +453,13 @@ customer_value_clusters = _analysis(models.customer_value_clusters)
 monthly_revenue_forecast = _analysis(models.monthly_revenue_forecast)
 
 
+def publish_sales_cube(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store sales at every level of period, buyer state and category as one table, and return it."""
+    root = output_root(spark, "sales_cube", raw_dir)
+    commit_table(trends.sales_cube(warehouse(spark, raw_dir)), root)
+    return read_current(spark, root)
+
+
 def revenue_by_order_status(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Published revenue per purchase month and order status."""
     return trends.revenue_by_order_status(warehouse(spark, raw_dir), read_raw(spark, raw_dir, "order_headers"))

@@ -6,6 +6,8 @@ space variants are separate groups and a NULL category is a group of its own.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from marketstar.plans.warehouse import Warehouse
 
 LIGHT_BELOW_G = 500
 HEAVY_ABOVE_G = 2000
+EXTREME_FACTOR = 100
 
 
 def weight_class(weight: Column | str, low: int = LIGHT_BELOW_G, high: int = HEAVY_ABOVE_G) -> Column:
@@ -177,3 +180,25 @@ def approx_price_quantiles_by_category(wh: Warehouse, accuracy: int = 10_000) ->
         )
     )
 
+
+
+def extreme_item_prices(wh: Warehouse, factor: int = EXTREME_FACTOR) -> DataFrame:
+    """Items priced above ``factor`` times the median price of their category, with that ``usual_price``.
+
+    The median is exact.  Prices are counted per category first, so the running
+    total that finds the middle reads one row per distinct price, not per item.
+    Products without a category form one.
+    """
+    sales = with_product(wh)
+    in_category = Window.partitionBy("category")
+    counted = sales.groupBy("category", "price").agg(items().alias("n"))
+    placed = counted.withColumns({"upto": F.sum("n").over(in_category.orderBy("price")), "all": F.sum("n").over(in_category)})
+    covers = lambda place: (F.col("upto") >= place) & (F.col("upto") - F.col("n") < place)
+    middle = placed.where(covers(F.expr("(all + 1) div 2")) | covers(F.expr("all div 2 + 1")))
+    usual = middle.groupBy(F.col("category").alias("__category")).agg(
+        ((F.min("price") + F.max("price")) * F.lit(Decimal("0.5"))).cast("decimal(19,5)").alias("usual_price")
+    )
+    extreme = F.col("price") > F.col("usual_price") * F.lit(factor)
+    return sales.join(usual, F.col("category").eqNullSafe(F.col("__category")) & extreme).select(
+        "order_item_id", "order_id", "product_id", "category", "price", "usual_price"
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketstar.functions.money import AMOUNT, mean_half_up, round_cents
 from marketstar.functions.time import parse_purchase_instant
-from marketstar.plans.analytics.enrich import fact_totals, items, revenue, with_month, with_product
+from marketstar.plans.analytics.enrich import fact_totals, items, revenue, with_buyer, with_month, with_product
 from marketstar.plans.warehouse import Warehouse
 from marketstar.schema import FACT_COLUMNS
 
@@ -162,3 +162,44 @@ def compare_facts(before: DataFrame, after: DataFrame) -> DataFrame:
         total("b").alias("revenue_before"),
         total("a").alias("revenue_after"),
     )
+
+
+def sales_cube(wh: Warehouse) -> DataFrame:
+    """Sales by month, year or in all, by buyer state or in all, by product category or in all.
+
+    ``year, month, state, by_category, category, items, orders, persons, revenue``;
+    a column is NULL in totals over it, and ``by_category`` tells such totals from
+    products without a category.
+
+    Sales are first totalled per order and category.  An order counts once in its
+    categories' total, through its first category.  One aggregation per level and
+    person then gives every sum, and its rows are the distinct persons, so that no
+    level sees single sales or needs a distinct count of its own.
+    """
+    sales = with_month(wh, with_product(wh, with_buyer(wh))).repartition("order_id")
+    keys = ["year", "month", "state", "category", "customer_unique_id"]
+    per_order = sales.groupBy("order_id", *keys).agg(items().alias("items"), revenue().alias("revenue"))
+    order = Window.partitionBy("order_id").orderBy("category")
+    first = per_order.withColumn("first", (F.row_number().over(order) == 1).cast("long"))
+    levels = [
+        [*period, *state, *category, "customer_unique_id"]
+        for period in (["year", "month"], ["year"], [])
+        for state in (["state"], [])
+        for category in (["category"], [])
+    ]
+    per_person = first.groupingSets(levels, *keys).agg(
+        (F.grouping("category") == 0).alias("by_category"),
+        F.grouping_id().alias("level"),
+        F.sum("items").alias("items"),
+        F.count(F.lit(1)).alias("in_category"),
+        F.sum("first").alias("in_all"),
+        F.sum("revenue").alias("revenue"),
+    )
+    orders = F.when(F.col("by_category"), F.col("in_category")).otherwise(F.col("in_all"))
+    cube = per_person.groupBy("level", "year", "month", "state", "by_category", "category").agg(
+        F.sum("items").alias("items"),
+        F.sum(orders).alias("orders"),
+        F.count(F.lit(1)).alias("persons"),
+        F.sum("revenue").cast("decimal(38,4)").alias("revenue"),
+    )
+    return cube.drop("level")
