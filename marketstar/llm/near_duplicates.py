@@ -13,8 +13,11 @@ reaches a threshold; linked documents form groups.  The steps:
    typical ones, which share buckets with the most documents, so that copies of
    one original meet it however many there are, and some drawn by a hash of
    their id.  This joins nearly all of a large group at little cost.
-5. Members that share a bucket but are still in different groups are then all
-   compared with each other, so that no link is missed.
+5. Documents that share a bucket but are still in different groups are filed
+   anew, each under its shingles that the fewest of them hold.  A document needs
+   no more of these than it may lack in a similar one, plus one, to meet all that
+   are similar; a passage that many documents share is not among them.  All that
+   meet are compared, so that no link is missed.
 6. Candidates of similar size whose sketches agree are confirmed on full sets.
 
 Empty and NULL texts have an empty set and are linked with nothing.  Rows that
@@ -27,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketstar.llm.components import connected_components
@@ -158,20 +161,51 @@ def _candidates(filed: DataFrame, percent: int) -> DataFrame:
     return similar.select(F.least("m.id", "c.id").alias("a"), F.greatest("m.id", "c.id").alias("b")).distinct()
 
 
-def _between_groups(filed: DataFrame, groups: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (a, b) of members that share a bucket but no group.
-
-    Pairs whose parities rule out a link are left out where they are made.
-    """
+def _ungrouped(filed: DataFrame, groups: DataFrame) -> DataFrame:
+    """id, group, size and sketch of the documents that share a bucket with one of another group."""
     grouped = filed.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("group", F.coalesce("component", "id"))
     mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    words = [F.col("parities")[k].alias(f"p{k}") for k in range(4)]
-    rows = grouped.join(mixed.select("key"), "key").join(parities.select("id", *words), "id")
-    rows = rows.select("key", "id", "group", "size", "sketch", "p0", "p1", "p2", "p3").checkpoint()
+    return grouped.join(mixed.select("key"), "key", "left_semi").select("id", "group", "size", "sketch").distinct()
+
+
+def _rarest_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """key, id, place: each document under its rarest shingles, as many as a similar one can't all lack.
+
+    ``place`` is a shingle's rank in its document from the rarest on.  Those that no
+    other of the documents holds are counted but left out.
+    """
+
+    def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for low in range(0, len(batch), 200):
+                part = batch.iloc[low : low + 200]
+                for number, own in zip(part["id"], shingle_sets(part["text"], words)):
+                    yield pd.DataFrame({"key": own.astype(np.int64), "id": number, "size": len(own)})
+
+    held = texts.select("id", "text").mapInPandas(explode, "key long, id long, size long").checkpoint()
+    shared = held.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    document = Window.partitionBy("id")
+    alone = F.col("size") - F.count(F.lit(1)).over(document)
+    placed = held.join(shared, "key").withColumn("place", F.row_number().over(document.orderBy("n", "key")) + alone)
+    return placed.where(100 * (F.col("place") - 1) <= (100 - percent) * F.col("size")).select("key", "id", "place")
+
+
+def _between_groups(rest: DataFrame, texts: DataFrame, parities: DataFrame, words: int, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) of different groups that share one of their rarest shingles.
+
+    The first shingle that a pair shares, from the rarest on, bounds what it has in
+    common, as all before it are missing in the other.  Pairs whose bound or whose
+    parities rule out a link are left out where they are made.
+    """
+    keys = _rarest_shingles(texts.join(rest.select("id"), "id", "left_semi"), words, percent)
+    bits = [F.col("parities")[k].alias(f"p{k}") for k in range(4)]
+    rows = keys.join(rest.join(parities.select("id", *bits), "id"), "id").checkpoint()
     differ = sum(F.bit_count(F.col(f"x.p{k}").bitwiseXOR(F.col(f"y.p{k}"))) for k in range(4))
     possible = (100 + percent) * differ <= (100 - percent) * (F.col("x.size") + F.col("y.size"))
+    common = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")) + 1
+    enough = (100 + percent) * common >= percent * (F.col("x.size") + F.col("y.size"))
     meet = (F.col("x.key") == F.col("y.key")) & (F.col("x.group") < F.col("y.group"))
-    pairs = rows.alias("x").join(rows.alias("y"), meet & _alike("x", "y", percent) & possible)
+    pairs = rows.alias("x").join(rows.alias("y"), meet & enough & _alike("x", "y", percent) & possible)
     return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
@@ -212,7 +246,8 @@ def near_duplicate_groups(
     filed = _shared_buckets(_bucket_rows(single, words, percent)).checkpoint()
     pairs = _candidates(filed, percent).checkpoint()
     links = _confirm(pairs, texts, words, percent).checkpoint()
-    more = _between_groups(filed, connected_components(links), known, percent).join(pairs, ["a", "b"], "left_anti").checkpoint()
+    rest = _ungrouped(filed, connected_components(links)).checkpoint()
+    more = _between_groups(rest, texts, known, words, percent).join(pairs, ["a", "b"], "left_anti").checkpoint()
     roots = connected_components(links.union(_confirm(more, texts, words, percent)))
     return known.join(roots.withColumnRenamed("node", "first"), "first", "left").select(
         F.col("id").alias(id_column),
