@@ -17,7 +17,7 @@ from __future__ import annotations
 import base64
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import lru_cache
 from pathlib import Path
 
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 # How a text is cut before merging: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BEFORE_WORD = re.compile(r"(?= \S)")
-_REMEMBERED_PIECES = 400_000
+_REMEMBERED = 120_000  # entries of each memory; one takes about 200 bytes
 _REMEMBERED_LENGTH = 64
 _NEVER = 1 << 40
 
@@ -40,8 +40,7 @@ class BytePairCodec:
     """Encodes texts to packed little-endian 32-bit ids and back; built from ``rank file`` bytes."""
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
-        lines = (line.split() for line in rank_file.splitlines() if line)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        self.ranks = read_ranks(rank_file)
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self._split = regex.compile(pattern).findall
         self._sizes = {rank: len(token) for rank, token in self.tokens.items()}
@@ -150,12 +149,22 @@ class BytePairCodec:
         ids of whole words remembered.
         """
         for known in (self._pieces, self._words, self._compatible):
-            if len(known) > _REMEMBERED_PIECES:
+            if len(known) > _REMEMBERED:
                 known.clear()
         return b"".join(map(self._words.__getitem__, _BEFORE_WORD.split(text)))
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
+        return join_tokens(self.tokens, ids)
+
+
+def join_tokens(tokens: Mapping[int, bytes], ids: bytes) -> bytes:
+    """The bytes that packed ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
+
+
+def read_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """The tokens of a rank file with their ids."""
+    return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in rank_file.splitlines() if line)}
 
 
 class _Remembered(dict):
@@ -178,6 +187,12 @@ def _codec(rank_file: bytes, pattern: str) -> BytePairCodec:
     return BytePairCodec(rank_file, pattern)
 
 
+@lru_cache(maxsize=2)
+def _tokens(rank_file: bytes) -> dict[int, bytes]:
+    """The bytes of each id, which is all that decoding needs."""
+    return {rank: token for token, rank in read_ranks(rank_file).items()}
+
+
 def _add_from_text(docs: DataFrame, text: str, schema: str, compute) -> DataFrame:
     """Append the struct fields that ``compute`` (a pandas function of texts) returns."""
     udf = F.pandas_udf(compute, schema)
@@ -211,9 +226,9 @@ def decode_documents(docs: DataFrame, rank_path: str, ids: str = "ids") -> DataF
     rank_file = Path(rank_path).read_bytes()
 
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        codec = _codec(rank_file, SPLIT_PATTERN)
+        tokens = _tokens(rank_file)
         for batch in batches:
-            yield pd.DataFrame({"decoded": [codec.decode(i) if i else b"" for i in batch]})
+            yield pd.DataFrame({"decoded": [join_tokens(tokens, i) if i else b"" for i in batch]})
 
     decode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
     return _add_from_text(docs, ids, "decoded binary", decode)

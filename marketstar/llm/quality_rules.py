@@ -1,11 +1,11 @@
 """Quality rules: repetition and length limits, then a likelihood ratio against trusted text.
 
 All of it runs on Spark SQL expressions.  The ratio compares two multinomials
-over hashed n-grams of word endings: one counted on trusted documents, one on
-the whole corpus.  A word ending is the last two characters of a word, which
-tells prose from markup, shouting and table debris in any language.  A
-document's score is the mean log ratio of its n-grams (single endings and
-adjacent pairs); it is kept if the score reaches ``min_score``.
+over hashed n-grams, single words and adjacent pairs: one counted on trusted
+documents, one on the whole corpus.  A document's score is the mean log ratio of
+its n-grams, so markup, shouting, keyword lists and shuffled words, whose n-grams
+trusted text rarely has, score low at any length.  It is kept if the score
+reaches ``min_score``.
 
 The counts have a fixed number of hash buckets, so the model has the same
 size however large the corpus is.  NULL and empty texts have no words and fail.
@@ -18,8 +18,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 4096
-MIN_SCORE = -0.5
+BUCKETS = 1 << 14
+TRUSTED_DOCUMENTS = 20_000  # most trusted documents that are counted
+DRAWN = 0.1  # weight of the corpus in the trusted shares
+MIN_SCORE = -0.1
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
@@ -73,36 +75,35 @@ def _repeated_words(words: Column) -> Column:
 
 
 def _grams(words: Column) -> Column:
-    """Hash buckets of a text's word endings and of adjacent pairs of them."""
-    endings = F.transform(words, lambda word: F.right(word, F.lit(2)))
+    """Hash buckets of a text's words and of adjacent pairs of them."""
     bucket = lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)).cast("int")
-    return _let(
-        endings,
-        lambda own: F.concat(
-            F.transform(own, lambda ending: bucket(ending)),
-            F.transform(F.slice(own, 2, F.greatest(F.size(own) - 1, F.lit(0))), lambda ending, i: bucket(F.get(own, i), ending)),
-        ),
+    return F.concat(
+        F.transform(words, lambda word: bucket(word)),
+        F.transform(F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda word, i: bucket(F.get(words, i), word)),
     )
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame, text: str = "text", id_column: str = "doc_id") -> list[float]:
     """For each bucket, the log of its share in trusted documents over its share in the corpus.
 
-    ``trusted`` holds ids.  Counts cover every document; one is added to each.
+    Counts of the corpus cover every document.  ``trusted`` holds ids; each class
+    of their hash gives one, so there are at most ``TRUSTED_DOCUMENTS`` of them and
+    they are sent to where the texts are read.  Trusted shares are drawn a little
+    towards the corpus's, so that what trusted text lacks counts alike at any size.
     """
-    marked = docs.select(id_column, text).join(
-        trusted.select(id_column).distinct().withColumn("trusted", F.lit(1)), id_column, "left"
-    )
-    grams = marked.select(F.explode(_grams(words_of(F.col(text)))).alias("bucket"), "trusted")
+    classes = F.pmod(F.xxhash64(id_column), F.lit(TRUSTED_DOCUMENTS))
+    drawn = trusted.groupBy(classes.alias("class")).agg(F.min(id_column).alias(id_column)).select(id_column, F.lit(1).alias("trusted"))
+    marked = docs.select(id_column, words_of(F.col(text)).alias("words")).join(F.broadcast(drawn), id_column, "left")
+    grams = marked.select(F.explode(_grams(F.col("words"))).alias("bucket"), "trusted")
     counts = {
         row["bucket"]: (row["target"], row["raw"])
         for row in grams.groupBy("bucket").agg(F.count("trusted").alias("target"), F.count(F.lit(1)).alias("raw")).collect()
     }
-    target, raw = (sum(c[k] for c in counts.values()) + BUCKETS for k in (0, 1))
-    if target == BUCKETS:
+    target, raw = (sum(c[k] for c in counts.values()) for k in (0, 1))
+    if not target:
         return [0.0] * BUCKETS
     pairs = (counts.get(b, (0, 0)) for b in range(BUCKETS))
-    return [math.log((t + 1) / target) - math.log((r + 1) / raw) for t, r in pairs]
+    return [math.log((t * raw / r / target + DRAWN) / (1 + DRAWN)) if r else 0.0 for t, r in pairs]
 
 
 def judge_quality(
