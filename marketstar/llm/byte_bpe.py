@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 # How a text is cut before merging: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BEFORE_WORD = re.compile(r"(?= \S)")
-_REMEMBERED = 120_000  # entries of each memory; one takes about 200 bytes
+_REMEMBERED_WORDS, _REMEMBERED_PARTS = 300_000, 60_000  # entries; one takes about 200 bytes
 _REMEMBERED_LENGTH = 64
 _NEVER = 1 << 40
 
@@ -148,8 +148,10 @@ class BytePairCodec:
         what stands before them, so the text can be cut there first and the
         ids of whole words remembered.
         """
-        for known in (self._pieces, self._words, self._compatible):
-            if len(known) > _REMEMBERED:
+        if len(self._words) > _REMEMBERED_WORDS:
+            self._words.clear()
+        for known in (self._pieces, self._compatible):
+            if len(known) > _REMEMBERED_PARTS:
                 known.clear()
         return b"".join(map(self._words.__getitem__, _BEFORE_WORD.split(text)))
 
