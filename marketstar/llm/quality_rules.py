@@ -77,9 +77,12 @@ def _repeated_words(words: Column) -> Column:
 def _grams(words: Column) -> Column:
     """Hash buckets of a text's words and of adjacent pairs of them."""
     bucket = lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)).cast("int")
-    return F.concat(
-        F.transform(words, lambda word: bucket(word)),
-        F.transform(F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda word, i: bucket(F.get(words, i), word)),
+    return _let(
+        words,
+        lambda own: F.concat(
+            F.transform(own, lambda word: bucket(word)),
+            F.transform(F.slice(own, 2, F.greatest(F.size(own) - 1, F.lit(0))), lambda word, i: bucket(F.get(own, i), word)),
+        ),
     )
 
 
