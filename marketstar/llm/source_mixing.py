@@ -1,15 +1,21 @@
 """Interleave sources so that every stretch of the output follows target weights.
 
 Proportionate fair (Pfair) scheduling of blocks: if a source should fill the
-share ``w`` of the output, its block ``j`` is released at slot ``floor(j / w)``
-and due before slot ``ceil((j + 1) / w)``.  Each slot takes the released block
-that is due first.  A source then never runs a whole block ahead of or behind
-its share.  Weights are rounded to parts of a fixed period, so the order of one
-period, a small table, repeats; documents are joined to it by their block.
-
-Every document appears exactly once.  When a source has run out its slots are
-skipped, and the others keep their relative weights.  NULL sources count as the
-empty name.  All of it runs on Spark SQL expressions.
+share ``w`` of the output, its ``r``-th row is due at place ``(r + phase) / w``,
+and its blocks of ``b`` rows are released and due at every ``b / w`` places.
+The output takes the row that is due first, so the blocks of all sources
+advance together, earliest deadline first.
+
+At a place where all rows due so far have been taken, each source has given its
+share to within one row, and all sources together miss the place by fewer rows
+than there are sources.  A source is therefore never further from its share than
+``sources + 1`` rows.  Blocks hold more rows than that, so no source runs a whole
+block ahead of or behind its weight, however long the output.  The phase, a hash
+of the source's name, keeps sources of equal weight from taking turns in bursts.
+
+Every document appears exactly once.  When a source has run out, the others keep
+their relative weights.  NULL sources count as the empty name.  All of it runs on
+Spark SQL expressions, and no source's rows meet in one task.
 """
 
 from __future__ import annotations
@@ -18,50 +24,16 @@ import json
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PERIOD = 1000  # slots after which the order repeats; also the resolution of a weight
-MAX_SOURCES = 200  # smaller sources beyond this number are mixed in as one
-BLOCK_ROWS = 8
+BLOCK_ROWS = 8  # the least number of rows in a block
+BROADCAST_SOURCES = 50_000  # weights of at most so many sources are sent to every task
 _PART_ROWS = 2000
+_PHASES = 1 << 20
 _ADDED = ("mix_block", "mix_release", "mix_deadline", "mix_slot")
 
 
-def whole_parts(weights: Mapping[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Weights as whole numbers of slots in a period, at least one each, by largest remainder."""
-    total = sum(weights.values())
-    spare = period - len(weights)
-    exact = {name: weight / total * spare for name, weight in weights.items()}
-    parts = {name: 1 + math.floor(share) for name, share in exact.items()}
-    by_remainder = sorted(exact, key=lambda name: (math.floor(exact[name]) - exact[name], name))
-    for name in by_remainder[: period - sum(parts.values())]:
-        parts[name] += 1
-    return parts
-
-
-def period_order(parts: Mapping[str, int]) -> list[dict]:
-    """The slots of one period, earliest deadline first among released blocks."""
-    period, done, order = sum(parts.values()), dict.fromkeys(parts, 0), []
-    for slot in range(period):
-        due = min(
-            (-(-(done[name] + 1) * period // size), name)
-            for name, size in parts.items()
-            if done[name] < size and done[name] * period // size <= slot
-        )
-        deadline, name = due
-        order.append(
-            {"name": name, "turn": done[name], "slot": slot, "release": done[name] * period // parts[name], "deadline": deadline}
-        )
-        done[name] += 1
-    return order
-
-
-def _small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
-    parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
-    return spark.range(1).select(F.inline(parsed))
-
-
 def _row_numbers(docs: DataFrame, order: list[Column]) -> DataFrame:
     """``__rank``: 0, 1, ... within ``__name``, without gathering a source in one task.
 
@@ -78,6 +50,19 @@ def _row_numbers(docs: DataFrame, order: list[Column]) -> DataFrame:
     )
 
 
+def _weighed(sizes: DataFrame, weights: Mapping[str, float] | None) -> DataFrame:
+    """``sizes`` (__name, __rows) with the ``__weight`` of each source, not yet a share."""
+    if not weights:
+        return sizes.withColumn("__weight", F.sqrt("__rows"))
+    if not all(0 < weight < math.inf for weight in weights.values()):
+        raise ValueError("a source's weight must be a positive number")
+    most = max(weights.values())
+    rows = json.dumps([{"name": name, "weight": weight / most} for name, weight in weights.items()])
+    given = sizes.sparkSession.range(1).select(F.inline(F.from_json(F.lit(rows), "array<struct<name string, weight double>>")))
+    weight = F.coalesce("weight", F.lit(min(weights.values()) / most))
+    return sizes.join(given, F.col("__name") == F.col("name"), "left").select("__name", "__rows", weight.alias("__weight"))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Mapping[str, float] | None = None,
@@ -85,46 +70,42 @@ def mix_sources(
     id_column: str = "doc_id",
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Add the block of each document within its source and the block's release, deadline and slot.
+    """Add each document's ``mix_slot``, its due place, and the number, release and deadline of its block.
 
     Sorting by ``mix_slot`` and ``id_column`` gives the mixed order.  Without
     ``weights`` a source weighs the square root of its size, which keeps large
     sources from crowding out small ones; a source that ``weights`` leaves out
-    weighs as little as the lightest one given.
+    weighs as little as the lightest one given.  A block has ``block_rows`` rows,
+    or two more than there are sources if that is more.
+
+    Columns of the input with the names of the added ones are replaced.
     """
-    spark = docs.sparkSession
     kept = [F.col(c) for c in docs.columns if c not in _ADDED]
     named = docs.select(*kept, F.coalesce(F.col(source).cast("string"), F.lit("")).alias("__name"))
-    sizes = named.groupBy("__name").agg(F.count(F.lit(1)).alias("rows"))
-    largest = {r[0]: r[1] for r in sizes.orderBy(F.desc("rows"), "__name").limit(MAX_SOURCES).collect()}
-    if not largest:
-        return docs.select(*kept, *[F.lit(0).cast("long").alias(c) for c in _ADDED])
-    total = sizes.agg(F.sum("rows")).first()[0]
-    others = "\0others"
-    if total > sum(largest.values()):
-        largest[others] = total - sum(largest.values())
-    least = min(weights.values()) if weights else 0.0
-    chosen = {name: (weights.get(name, least) if weights else math.sqrt(rows)) for name, rows in largest.items()}
-    parts = whole_parts(chosen)
-    splits = [{"name": n, "parts": 1 + r // _PART_ROWS, "size": parts[n]} for n, r in largest.items()]
-    known = _small_table(spark, splits, "name string, parts long, size long").select(
-        F.col("name").alias("__name"), F.col("parts").alias("__parts"), F.col("size").alias("__size")
+    weighed = _weighed(named.groupBy("__name").agg(F.count(F.lit(1)).alias("__rows")), weights)
+    # Added up as decimals, so that the sum does not depend on the order of the sources.
+    sources, total = weighed.agg(F.count(F.lit(1)), F.sum(F.col("__weight").cast("decimal(38,12)"))).first()
+    if not sources:
+        zero = [F.lit(0).cast(kind).alias(name) for name, kind in zip(_ADDED, ("long", "double", "double", "double"))]
+        return docs.select(*kept, *zero)
+    known = weighed.select(
+        "__name",
+        (1 + F.floor(F.col("__rows") / _PART_ROWS)).alias("__parts"),
+        (F.lit(float(total)) / F.col("__weight")).alias("__apart"),
     )
-    if others in largest:
-        named = named.withColumn("__name", F.when(F.col("__name").isin([n for n in largest if n != others]), F.col("__name")).otherwise(others))
-    ranked = _row_numbers(named.join(F.broadcast(known), "__name"), [F.xxhash64(id_column), F.col(id_column)])
-    block = F.floor(F.col("__rank") / block_rows)
-    turns = _small_table(spark, period_order(parts), "name string, turn long, slot long, release long, deadline long").select(
-        F.col("name").alias("__name"), F.col("turn").alias("__turn"), "slot", "release", "deadline"
-    ).select("__name", "__turn", F.struct("slot", "release", "deadline").alias("__in"))
-    placed = ranked.withColumn("__block", block).withColumn("__turn", F.col("__block") % F.col("__size"))
-    start = F.floor(F.col("__block") / F.col("__size")) * PERIOD
-    return placed.join(F.broadcast(turns), ["__name", "__turn"]).select(
+    if sources <= BROADCAST_SOURCES:
+        known = F.broadcast(known)
+    ranked = _row_numbers(named.join(known, "__name"), [F.xxhash64(id_column), F.col(id_column)])
+    size = max(block_rows, sources + 2)
+    phase = F.pmod(F.xxhash64("__name"), F.lit(_PHASES)) / _PHASES
+    place = lambda row: (row + phase) * F.col("__apart")
+    block = F.floor(F.col("__rank") / size)
+    return ranked.select(
         *kept,
-        F.col("__block").alias("mix_block"),
-        (start + F.col("__in.release")).alias("mix_release"),
-        (start + F.col("__in.deadline")).alias("mix_deadline"),
-        (start + F.col("__in.slot")).alias("mix_slot"),
+        block.alias("mix_block"),
+        place(block * size).alias("mix_release"),
+        place((block + 1) * size).alias("mix_deadline"),
+        place(F.col("__rank")).alias("mix_slot"),
     )
 
 
