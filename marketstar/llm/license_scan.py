@@ -6,7 +6,9 @@ break, may be a notice.  A logistic regression over sparse word n-grams gives
 each stretch the chance of every licence family and of being no known notice.
 The chances are calibrated by a temperature fitted on paragraphs held out of
 training.  A family is reported if its chance is high and the stretch also
-holds most word pairs of one of the family's own templates.
+holds most word pairs of one of the family's own templates, with the names and
+version numbers that tell it from related licences.  A notice that follows a
+negation ("not released under ...") states no licence.
 
 The labelled paragraphs are made of the templates, with words left out and
 plain text around, against plain text and templates in scrambled order.  The
@@ -28,6 +30,12 @@ from pyspark.sql import functions as F
 
 # Wording by which each licence family is usually stated.
 TEMPLATES = {
+    "AGPL-3.0": (
+        "licensed under the gnu affero general public license version 3",
+        "gnu affero general public license version 3",
+        "under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the license",
+    ),
+    "Apache-1.1": ("licensed under the apache software license version 1.1", "licensed under the apache license version 1.1"),
     "Apache-2.0": ("licensed under the apache license version 2.0", "apache license version 2.0 january 2004"),
     "BSD": (
         "released under the bsd license",
@@ -36,15 +44,19 @@ TEMPLATES = {
     "CC-BY": ("licensed under cc by 4.0", "licensed under a creative commons attribution 4.0 international license"),
     "CC-BY-NC": ("licensed under cc by-nc 4.0", "licensed under a creative commons attribution-noncommercial 4.0 international license"),
     "CC-BY-SA": ("licensed under cc by-sa 4.0", "licensed under a creative commons attribution-sharealike 4.0 international license"),
+    "EPL-1.0": ("under the terms of the eclipse public license v1.0", "eclipse public license version 1.0"),
+    "EPL-2.0": ("under the terms of the eclipse public license 2.0", "eclipse public license version 2.0"),
     "GPL-2.0": (
         "licensed under the gnu general public license version 2",
         "gnu general public license version 2",
+        "gnu general public license version 2.0",
         "under the terms of the gnu general public license as published by the free software foundation either version 2 of the license",
         "under the terms of the gnu general public license version 2 as published by the free software foundation",
     ),
     "GPL-3.0": (
         "licensed under the gnu general public license version 3",
         "gnu general public license version 3",
+        "gnu general public license version 3.0",
         "under the terms of the gnu general public license as published by the free software foundation either version 3 of the license",
         "under the terms of the gnu general public license version 3 as published by the free software foundation",
     ),
@@ -57,16 +69,21 @@ TEMPLATES = {
         "released under the mit license",
         "permission is hereby granted free of charge to any person obtaining a copy of this software",
     ),
+    "MPL-1.1": ("subject to the mozilla public license version 1.1", "mozilla public license version 1.1"),
     "MPL-2.0": ("subject to the terms of the mozilla public license v. 2.0", "mozilla public license version 2.0"),
 }
 FAMILIES = ("", *TEMPLATES)
-SIGNS = ("licen", "permission", "redistribution")  # each template holds one
+# Names that a notice must share with its template, besides numbers and hyphenated terms.
+NAMES = {"affero", "apache", "attribution", "bsd", "eclipse", "lesser", "mit", "mozilla"}
+QUALIFIERS = {"affero", "lesser", "library"}  # make another licence of the one they stand before
+NEGATIONS = {"aren", "cannot", "isn", "neither", "never", "no", "nor", "not", "wasn"}
 SAMPLE_STRETCHES = 300
 ROWS_PER_FAMILY = 60
 MIN_CHANCE = 0.6
 MIN_OVERLAP = 0.7
 
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
+_VERSION_DRESS = re.compile(r"^v(?=\d)|(?<=\d)\.0$")
 
 
 def words_of(paragraph: str) -> list[str]:
@@ -77,28 +94,37 @@ def _pairs(words: list[str]) -> set[tuple[str, str]]:
     return set(zip(words, words[1:]))
 
 
+def _plain(words: list[str]) -> set[str]:
+    """Words with versions written alike: v2.0, 2.0 and 2 are the same."""
+    return {_VERSION_DRESS.sub("", word) for word in words}
+
+
+def _marks(words: list[str]) -> set[str]:
+    """The words of a template that tell it from those of related licences."""
+    return _plain([w for w in words if w in NAMES or "-" in w or any(c.isdigit() for c in w)])
+
+
 def _grams(words: list[str]) -> list:
     return list({*words, *_pairs(words), *zip(words, words[1:], words[2:])})
 
 
 _TEMPLATE_PAIRS = {family: [_pairs(words_of(t)) for t in templates] for family, templates in TEMPLATES.items()}
+_TEMPLATE_MARKS = {family: [_marks(words_of(t)) for t in templates] for family, templates in TEMPLATES.items()}
 _ALL_PAIRS = [pairs for own in _TEMPLATE_PAIRS.values() for pairs in own]
 _HOLDERS = {pair: [k for k, pairs in enumerate(_ALL_PAIRS) if pair in pairs] for pair in set().union(*_ALL_PAIRS)}
 _CONTEXT = 3  # words around a stretch that may tell versions apart
 
 
 def paragraphs(text: str) -> Iterator[tuple[list[str], list[int]]]:
-    """The words of each paragraph that holds a sign of a notice, and the line of each word."""
-    words, lines, signs = [], [], False
+    """The words of each paragraph and the line of each word."""
+    words, lines = [], []
     for number, line in enumerate([*text.split("\n"), ""]):
         if own := words_of(line):
             words += own
             lines += [number] * len(own)
-            signs = signs or any(sign in line.lower() for sign in SIGNS)
-            continue
-        if signs:
+        elif words:
             yield words, lines
-        words, lines, signs = [], [], False
+            words, lines = [], []
 
 
 def stretches(words: list[str]) -> list[tuple[int, int]]:
@@ -145,7 +171,9 @@ class LicenseClassifier:
             for start, end in stretches(words):
                 if any(start < e and s < end for s, e in taken):
                     continue
-                if stated := self.family(words[max(start - _CONTEXT, 0) : end + _CONTEXT]):
+                if NEGATIONS.intersection(words[max(start - _CONTEXT, 0) : start]):
+                    taken.append((start, end))
+                elif stated := self.family(words[max(start - _CONTEXT, 0) : end + _CONTEXT]):
                     taken.append((start, end))
                     found.append((lines[start], *stated))
         return sorted(found)
@@ -156,9 +184,11 @@ class LicenseClassifier:
         best = int(chances.argmax())
         if not best or chances[best] < MIN_CHANCE:
             return None
-        own = _pairs(words)
-        overlap = max(len(own & pairs) / len(pairs) for pairs in _TEMPLATE_PAIRS[FAMILIES[best]])
-        return (FAMILIES[best], float(chances[best])) if overlap >= MIN_OVERLAP else None
+        own, plain, name = _pairs(words), _plain(words), FAMILIES[best]
+        for pairs, marks in zip(_TEMPLATE_PAIRS[name], _TEMPLATE_MARKS[name]):
+            if len(own & pairs) >= MIN_OVERLAP * len(pairs) and marks <= plain and not QUALIFIERS & plain - marks:
+                return name, float(chances[best])
+        return None
 
 
 def _labelled(plain: list[list[str]], rng: np.random.Generator) -> Iterator[tuple[list[str], int]]:
@@ -220,10 +250,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", classifier: LicenseClassi
 
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         def notices(value: str | None) -> list[dict]:
-            lowered = (value or "").lower()
-            if not any(sign in lowered for sign in SIGNS):
-                return []
-            return [dict(zip(("line", "family", "chance"), notice)) for notice in model.notices(value)]
+            return [dict(zip(("line", "family", "chance"), notice)) for notice in model.notices(value or "")]
 
         for batch in batches:
             yield pd.Series([notices(value) for value in batch])
