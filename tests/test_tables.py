@@ -54,6 +54,27 @@ def test_a_run_stopped_before_its_marker_is_never_visible(spark, tmp_path):
     assert wh_plan.open_published(spark, root).location == published.location
 
 
+def test_wide_sales_come_from_the_stored_lines_and_equal_the_joined_star(spark, tmp_path):
+    raw = fx.write_raw(spark, str(tmp_path / "raw"))
+    plan = wh_plan.build_from_raw(read_raw_extracts(spark, raw))
+    lines = plan.sales().inputFiles()
+    assert lines and all(plan.scratch.path in name for name in lines)  # no dimension is read and joined again
+    plan.release()
+
+    wh = wh_plan.load_star_warehouse(spark, raw, str(tmp_path / "warehouse"))
+    places = wh.dim_geography.select("geography_id", "state")
+    sellers = wh.dim_sellers.join(places, "geography_id").select("seller_id", F.col("state").alias("seller_state"))
+    joined = (
+        wh.fact.join(wh.dim_customers, "customer_id")
+        .join(places, "geography_id")
+        .join(sellers, "seller_id")
+        .join(wh.dim_products, "product_id")
+        .join(wh.dim_dates.withColumnRenamed("date_id", "order_date"), "order_date")
+        .select(*wh.sales.columns)
+    )
+    assert sorted(map(repr, wh.sales.collect())) == sorted(map(repr, joined.collect()))
+
+
 def test_rerun_of_the_load_yields_the_same_tables(spark, tmp_path):
     raw = fx.write_raw(spark, str(tmp_path / "raw"))
     root = str(tmp_path / "warehouse")
