@@ -28,12 +28,13 @@ class VersionedSales:
     quarantine: DataFrame
 
 
-def build_versioned_sales(raw: RawExtracts) -> VersionedSales:
+def build_versioned_sales(raw: RawExtracts, path: str | None = None) -> VersionedSales:
     """Build the sales of all buyers that have a version, by the rules of the star load otherwise.
 
     A sale takes the last version that began at or before the purchase, or the
     first one if all began later.  Each version is joined with its own period, so
-    a sale meets exactly one, and the versions of a buyer are few.
+    a sale meets exactly one, and the versions of a buyer are few.  ``path`` is where
+    the conflicting ids are kept for the quarantine (see :meth:`ScreenedTable.quarantined`).
     """
     records = buyer_records(raw.buyer_accounts)
     versions = place_versions(keep_each_landing(records.limit(0), records.select(*BUYER_RECORD_COLUMNS)))
@@ -55,4 +56,4 @@ def build_versioned_sales(raw: RawExtracts) -> VersionedSales:
     sales = lines.clean.where(F.col("price").isNotNull()).join(periods, (F.col("customer_id") == F.col("buyer")) & held)
     names = ["order_id", "customer_id", "buyer_version", "customer_unique_id", "city", "state", "seller_id", "product_id", "order_date"]
     sales = sales.select(*names, uplift_low_price("price").alias("price"), F.col("freight_value").cast(MONEY).alias("freight_value"))
-    return VersionedSales(versions, sales, Screening(buyers, orders, products, sellers, lines).quarantined())
+    return VersionedSales(versions, sales, Screening(buyers, orders, products, sellers, lines).quarantined(path=path))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marketstar import jobs
 from marketstar.operators.merge import buyer_records, insert_new, upsert_latest
+from marketstar.operators.screening import screen_buyers
 from marketstar.plans import refresh
 from marketstar.plans import warehouse as wh_plan
 from marketstar.schema import RAW_SCHEMAS
@@ -75,6 +76,14 @@ def test_wide_sales_come_from_the_stored_lines_and_equal_the_joined_star(spark,
     assert sorted(map(repr, wh.sales.collect())) == sorted(map(repr, joined.collect()))
 
 
+def test_conflicting_ids_are_stored_before_they_are_looked_up(spark, tmp_path):
+    buyers = screen_buyers(spark.createDataFrame(fx.BUYERS, RAW_SCHEMAS["buyer_accounts"]))
+    path = str(tmp_path / "conflicts")
+    rejected = buyers.quarantined(path)
+    assert rejected.inputFiles() and all(path in name for name in rejected.inputFiles())
+    assert sorted(map(tuple, rejected.collect())) == sorted(map(tuple, buyers.quarantined().collect()))
+
+
 def test_rerun_of_the_load_yields_the_same_tables(spark, tmp_path):
     raw = fx.write_raw(spark, str(tmp_path / "raw"))
     root = str(tmp_path / "warehouse")
