@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal as D
 from pathlib import Path
 
 from marketstar import jobs
 from marketstar.operators.merge import BUYER_RECORD_SCHEMA, keep_each_landing, place_versions, upsert_latest
+from marketstar.operators.screening import screen_raw
 from marketstar.plans import warehouse as wh_plan
 from marketstar.plans.analytics.trends import compare_facts
 from marketstar.schema import RAW_SCHEMAS, WAREHOUSE_SCHEMAS
-from marketstar.session import work_root
+from marketstar.session import smaller_scans, work_root
 from marketstar.sources.keyed_table import KeyedTable
+from marketstar.sources.raw import read_raw_extracts
 from marketstar.streaming.buyers import buyer_table, start_buyer_upsert
 from tests import raw_fixture as fx
 
@@ -113,3 +116,23 @@ def test_recreated_schema_lists_every_column_and_can_be_repeated(spark, tmp_path
     assert ("fact_order_items", "freight_value", 8, "DECIMAL(18,4)", False, 9, 1) in first
     assert ("dim_products", "category", 2, "STRING", False, 6, 1) in first
     assert not [r for r in first if r[4] and r[6]]
+
+
+def test_a_load_stores_its_lookups_so_that_their_size_is_known(spark, tmp_path):
+    raw = read_raw_extracts(spark, fx.write_raw(spark, str(tmp_path / "raw")))
+    screening = screen_raw(raw, persist=True)
+    for lookup in (screening.products.accepted, screening.sellers.accepted):
+        assert lookup.inputFiles() and all(screening.scratch.path in name for name in lookup.inputFiles())
+    screening.release()
+    assert not os.path.exists(screening.scratch.path)
+
+
+def test_tasks_that_sort_stored_files_read_less_of_them(spark, tmp_path):
+    path, name = str(tmp_path / "numbers"), "spark.sql.files.maxPartitionBytes"
+    spark.range(400_000).selectExpr("xxhash64(id) AS h").coalesce(1).write.parquet(path)
+    before = spark.conf.get(name)
+    tasks = lambda: spark.read.parquet(path).rdd.getNumPartitions()
+    usual = tasks()
+    with smaller_scans(spark, megabytes=1):
+        assert tasks() > usual
+    assert spark.conf.get(name) == before
