@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,21 +71,44 @@ def fingerprint_of(text: Column | str) -> Column:
     return compute(text)
 
 
+def _alike(x: np.ndarray, y: np.ndarray) -> float:
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    every = len(x) + len(y) - common
+    return common / every if every else 1.0
+
+
 def likeness(left: Column | str, right: Column | str) -> Column:
     """Shared hashes over all hashes of two fingerprints, 0 to 1; two empty ones are alike."""
 
     @F.pandas_udf("double")
     def compute(a: pd.Series, b: pd.Series) -> pd.Series:
-        def alike(x: np.ndarray, y: np.ndarray) -> float:
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            every = len(x) + len(y) - common
-            return common / every if every else 1.0
-
-        return pd.Series([alike(_hash_set(x), _hash_set(y)) for x, y in zip(a, b)], dtype=float)
+        return pd.Series([_alike(_hash_set(x), _hash_set(y)) for x, y in zip(a, b)], dtype=float)
 
     return compute(left, right)
 
 
+def compare_fingerprints(text: Column | str, edited: Column | str, other: Column | str) -> Column:
+    """The fingerprints of a text and its edited version, and its likeness to that and to another text.
+
+    A struct of ``own``, ``edited``, ``near_edited`` and ``near_other``, as :func:`fingerprint_of`
+    and :func:`likeness` give them.  The texts are large, so they go to Python once and are
+    taken up row by row.
+    """
+    fields = {"own": pa.binary(), "edited": pa.binary(), "near_edited": pa.float64(), "near_other": pa.float64()}
+
+    def compare(*texts: pa.Scalar) -> tuple:
+        own, changed, third = (fingerprint(t.as_py()) for t in texts)
+        mine = _hash_set(own)
+        return own, changed, _alike(mine, _hash_set(changed)), _alike(mine, _hash_set(third))
+
+    @F.arrow_udf("own binary, edited binary, near_edited double, near_other double")
+    def compute(a: pa.Array, b: pa.Array, c: pa.Array) -> pa.Array:
+        columns = list(zip(*map(compare, a, b, c))) or [()] * len(fields)
+        return pa.StructArray.from_arrays([pa.array(v, t) for v, t in zip(columns, fields.values())], list(fields))
+
+    return compute(text, edited, other)
+
+
 def fingerprint_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``fingerprint`` to every row, replacing a column of that name."""
     return docs.withColumn("fingerprint", fingerprint_of(text))
