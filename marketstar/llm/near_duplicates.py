@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from marketstar.llm.components import connected_components
 from marketstar.llm.shingles import mix, shingle_sets
-from marketstar.session import checkpoint_dir
+from marketstar.session import ScratchFolder, checkpoint_dir
 
 BANDS, ROWS = 32, 3
 TYPICAL_CENTRES, DRAWN_CENTRES = 3, 6
@@ -94,43 +94,43 @@ def _parities(hashes: np.ndarray) -> list[int]:
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
-def _features(docs: DataFrame, words: int) -> DataFrame:
-    """id, set size, digest and parities of the set."""
+def _features(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """id, size, digest and parities of the set, its sketch and its bucket keys.
 
-    def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    All that is needed of a text to find candidates, so that texts are hashed once and not shuffled for it.
+    """
+    columns = ["size", "digest", "parities", "sketch", "keys"]
+
+    def of(hashes: np.ndarray) -> tuple:
+        if not len(hashes):
+            return 0, _digest(hashes), _parities(hashes), 0, []
+        minima = bin_minima(hashes)
+        keys = bucket_keys(hashes, minima, percent)
+        return len(hashes), _digest(hashes), _parities(hashes), _sketch(minima), keys
+
+    def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            rows = [(len(s), _digest(s), _parities(s)) for s in shingle_sets(texts, words)]
-            yield pd.DataFrame(rows, columns=["size", "digest", "parities"])
+            yield pd.DataFrame([of(s) for s in shingle_sets(texts, words)], columns=columns)
 
-    digest.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
-    return docs.withColumn("set", F.pandas_udf(digest, "size long, digest binary, parities array<long>")("text")).select(
-        "id", "set.size", "set.digest", "set.parities"
-    )
+    describe.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
+    schema = "size long, digest binary, parities array<long>, sketch long, keys array<long>"
+    return docs.withColumn("set", F.pandas_udf(describe, schema)("text")).select("id", *[f"set.{c}" for c in columns])
 
 
-def _bucket_rows(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """key, id, size, sketch: a row for each bucket of each document."""
+def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of some documents, checkpointed.
 
-    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for low in range(0, len(batch), 1000):
-                part = batch.iloc[low : low + 1000]
-                sets = [(i, s) for i, s in zip(part["id"], shingle_sets(part["text"], words)) if len(s)]
-                if not sets:
-                    continue
-                minima = [bin_minima(s) for _, s in sets]
-                own = [bucket_keys(s, m, percent) for (_, s), m in zip(sets, minima)]
-                counts = [len(k) for k in own]
-                yield pd.DataFrame(
-                    {
-                        "key": np.concatenate(own),
-                        "id": np.repeat([i for i, _ in sets], counts),
-                        "size": np.repeat([len(s) for _, s in sets], counts),
-                        "sketch": np.repeat([_sketch(m) for m in minima], counts),
-                    }
-                )
-
-    return texts.select("id", "text").mapInPandas(keys, "key long, id long, size long, sketch long")
+    The ids are stored first.  Spark then knows how few they are, and can pick their
+    texts without shuffling all others.
+    """
+    scratch = ScratchFolder(texts.sparkSession)
+    try:
+        wanted = ids.select("id").distinct()
+        wanted.write.parquet(f"{scratch.path}/ids")
+        wanted = texts.sparkSession.read.schema(wanted.schema).parquet(f"{scratch.path}/ids")
+        return texts.join(wanted, "id", "left_semi").checkpoint()
+    finally:
+        scratch.remove()
 
 
 def _alike(a: str, b: str, percent: int) -> Column:
@@ -193,11 +193,12 @@ def _rarest_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
 def _between_groups(rest: DataFrame, texts: DataFrame, parities: DataFrame, words: int, percent: int) -> DataFrame:
     """Distinct pairs (a, b) of different groups that share one of their rarest shingles.
 
+    ``texts`` are those of ``rest``.
     The first shingle that a pair shares, from the rarest on, bounds what it has in
     common, as all before it are missing in the other.  Pairs whose bound or whose
     parities rule out a link are left out where they are made.
     """
-    keys = _rarest_shingles(texts.join(rest.select("id"), "id", "left_semi"), words, percent)
+    keys = _rarest_shingles(texts, words, percent)
     bits = [F.col("parities")[k].alias(f"p{k}") for k in range(4)]
     rows = keys.join(rest.join(parities.select("id", *bits), "id"), "id").checkpoint()
     differ = sum(F.bit_count(F.col(f"x.p{k}").bitwiseXOR(F.col(f"y.p{k}"))) for k in range(4))
@@ -220,7 +221,7 @@ def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
 
         return pd.Series([judge(a, b) for a, b in zip(shingle_sets(left, words), shingle_sets(right, words))], dtype=bool)
 
-    needed = texts.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id").checkpoint()
+    needed = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("id")), texts)
     both = pairs.join(needed.select(F.col("id").alias("a"), F.col("text").alias("left")), "a").join(
         needed.select(F.col("id").alias("b"), F.col("text").alias("right")), "b"
     )
@@ -237,18 +238,20 @@ def near_duplicate_groups(
     """
     checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    sets = _features(texts, words).groupBy("id").agg(F.min(F.struct("size", "digest", "parities")).alias("s")).select("id", "s.*")
+    features = _features(texts, words, percent).checkpoint()
+    sets = features.groupBy("id").agg(F.min(F.struct("size", "digest", "parities")).alias("s")).select("id", "s.*")
     classes = sets.where("size > 0").groupBy("digest", "size").agg(F.min("id").alias("first"))
     known = sets.join(classes, ["digest", "size"], "left").select(
         "id", "size", "parities", F.coalesce("first", "id").alias("first")
     ).checkpoint()
-    single = texts.join(known.where("id = first and size > 0").select("id"), "id", "left_semi")
-    filed = _shared_buckets(_bucket_rows(single, words, percent)).checkpoint()
+    single = features.join(known.where("id = first and size > 0").select("id"), "id", "left_semi")
+    filed = _shared_buckets(single.select(F.explode("keys").alias("key"), "id", "size", "sketch")).checkpoint()
     pairs = _candidates(filed, percent).checkpoint()
     links = _confirm(pairs, texts, words, percent).checkpoint()
     rest = _ungrouped(filed, connected_components(links)).checkpoint()
-    more = _between_groups(rest, texts, known, words, percent).join(pairs, ["a", "b"], "left_anti").checkpoint()
-    roots = connected_components(links.union(_confirm(more, texts, words, percent)))
+    left = _texts_of(rest, texts)
+    more = _between_groups(rest, left, known, words, percent).join(pairs, ["a", "b"], "left_anti").checkpoint()
+    roots = connected_components(links.union(_confirm(more, left, words, percent)))
     return known.join(roots.withColumnRenamed("node", "first"), "first", "left").select(
         F.col("id").alias(id_column),
         F.col("size").alias("n_shingles"),
