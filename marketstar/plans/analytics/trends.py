@@ -175,8 +175,13 @@ def sales_cube(wh: Warehouse) -> DataFrame:
     categories' total, through its first category.  One aggregation per level and
     person then gives every sum, and its rows are the distinct persons, so that no
     level sees single sales or needs a distinct count of its own.
+
+    Each sale counts in twelve levels, so a task needs many times the memory of what
+    it reads.  The number of partitions is therefore given: Spark would otherwise
+    join them into few large ones.
     """
-    sales = with_month(wh, with_product(wh, with_buyer(wh))).repartition("order_id")
+    partitions = int(wh.fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sales = with_month(wh, with_product(wh, with_buyer(wh))).repartition(partitions, "order_id")
     keys = ["year", "month", "state", "category", "customer_unique_id"]
     per_order = sales.groupBy("order_id", *keys).agg(items().alias("items"), revenue().alias("revenue"))
     order = Window.partitionBy("order_id").orderBy("category")
